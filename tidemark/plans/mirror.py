@@ -163,13 +163,9 @@ def source_times(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     return j.select("code", "folder_url", "name", "source_ms")
 
 
-def plan_sync(pages: DataFrame, fetches: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per (code, name) in source or mirror: add, update, skip or delete.
-
-    Only folders whose code has current source names are planned, so an empty or failed listing never
-    deletes anything; ``index.html`` in the mirror is never planned.
-    """
-    src = source_times(pages, fetches).select("code", "name", "source_ms")
+def sync_plan(pages: DataFrame, fetches: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The full sync plan: :func:`plan_sync` plus the source folder URL and the mirror folder."""
+    src = source_times(pages, fetches)
     codes = src.select("code").distinct()
     tgt = (manifest.filter(F.col("name") != INDEX_NAME)
                    .select(folder_code("folder").alias("code"), "folder", "name", F.col("modified_ms").alias("target_ms"))
@@ -180,7 +176,17 @@ def plan_sync(pages: DataFrame, fetches: DataFrame, manifest: DataFrame) -> Data
                .when(F.col("_src").isNull(), "delete")
                .when(F.col("source_ms").isNull() | (F.col("source_ms") > F.col("target_ms")), "update")
                .otherwise("skip"))
-    return j.select("code", "name", "source_ms", "target_ms", action.alias("action"))
+    return j.select("code", "folder_url", mirror_folder("code").alias("folder"), "name", "source_ms", "target_ms",
+                    action.alias("action"))
+
+
+def plan_sync(pages: DataFrame, fetches: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per (code, name) in source or mirror: add, update, skip or delete.
+
+    Only folders whose code has current source names are planned, so an empty or failed listing never
+    deletes anything; ``index.html`` in the mirror is never planned.
+    """
+    return sync_plan(pages, fetches, manifest).select("code", "name", "source_ms", "target_ms", "action")
 
 
 def stale_files(pages: DataFrame, manifest: DataFrame) -> DataFrame:

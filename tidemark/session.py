@@ -49,3 +49,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``tidemark`` package importable on executors by shipping it as a zip (once per context).
+
+    Python UDFs and ``mapInPandas`` functions are pickled by reference to their module, so every
+    Python worker must be able to import the package.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tidemark_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    fd, archive = tempfile.mkstemp(prefix="tidemark-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    sc._tidemark_shipped = True

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,25 +29,34 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str
         spark.catalog.createTable(name, schema=schema, source=fmt)
 
 
+def _namespace_location(spark: SparkSession, namespace: str) -> str:
+    rows = spark.sql(f"DESCRIBE NAMESPACE EXTENDED `{namespace}`").collect()
+    return next(r[1] for r in rows if r[0].lower() == "location").rstrip("/")
+
+
 def write_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> None:
     """Replace the catalog table ``name`` (``namespace.table``) with the rows of ``df``.
 
-    The namespace is created when missing. A folder left behind at the table's location by an earlier,
-    unregistered table is replaced as part of the overwrite instead of failing the write.
+    The namespace is created when missing. With ``path`` the table is external at that location.
+    Without it the table is managed; when an unregistered folder already occupies the managed
+    location (left by an earlier, dropped table), that folder is left untouched and the table is
+    written to a fresh location next to it, so the write succeeds and none of the old rows show.
     """
     spark = df.sparkSession
-    if "." in name:
-        ensure_namespace(spark, name.rsplit(".", 1)[0])
-    key = "spark.sql.legacy.allowNonEmptyLocationInCTAS"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
+    namespace = name.rsplit(".", 1)[0] if "." in name else "default"
+    ensure_namespace(spark, namespace)
+    writer = df.write.mode("overwrite").format(fmt)
+    if path:
+        writer.option("path", path).saveAsTable(name)
+        return
     try:
-        writer = df.write.mode("overwrite").format(fmt)
-        if path:
-            writer = writer.option("path", path)
         writer.saveAsTable(name)
-    finally:
-        spark.conf.set(key, before)
+    except Exception as exc:
+        if "LOCATION_ALREADY_EXISTS" not in str(exc):
+            raise
+        table = name.rsplit(".", 1)[-1]
+        fresh = f"{_namespace_location(spark, namespace)}/{table}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").format(fmt).option("path", fresh).saveAsTable(name)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -66,12 +77,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export back with the report's own column types."""
+    """Read a CSV export back with the report's own column types.
+
+    A bare empty field is null and a quoted empty field (``""``) is the empty string, mirroring how
+    :func:`write_csv` wrote them. The null marker below never occurs in text, so only bare empty
+    fields become null.
+    """
     return (spark.read.schema(schema)
                  .option("header", True)
                  .option("ignoreLeadingWhiteSpace", False)
                  .option("ignoreTrailingWhiteSpace", False)
-                 .option("nullValue", "")
+                 .option("nullValue", "\u0000")
                  .option("emptyValue", "")
                  .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
                  .csv(path))
