@@ -82,3 +82,32 @@ def top_year(yearly: DataFrame, keys: list[str] | None = None, value: str = "yea
     return (yearly.groupBy(*keys).agg(pick)
                   .select(*keys, (-F.col("pick.neg_year")).cast("int").alias(year),
                           F.col("pick.v").alias(value)))
+
+
+def current_struct(df: DataFrame) -> Column:
+    """The ordered struct that decides the current row: release time, has-value, value, then the
+    footnotes and file as final tie-breakers."""
+    return F.struct(F.col("file_modified"), F.col("value").isNotNull().alias("has_value"), F.col("value"),
+                    F.col("footnote_codes"), F.col("source_file"))
+
+
+def merge_current(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Merge two current-value tables (key, value, file_modified, footnote_codes, source_file).
+
+    Returns the keys with ``o`` (the old row's struct, null for new keys) and ``m`` (the merged
+    winner). The same ordering as :func:`current_values` decides, so merging is associative and
+    idempotent: replaying a batch, or receiving an older release late, never changes a newer winner.
+    """
+    n = new.select(*KEY, current_struct(new).alias("n"))
+    if old is None:
+        return n.select(*KEY, F.lit(None).cast(n.schema["n"].dataType).alias("o"), F.col("n").alias("m"))
+    o = old.select(*KEY, current_struct(old).alias("o"))
+    j = o.join(n, KEY, "full")
+    winner = (F.when(F.col("n").isNull(), F.col("o")).when(F.col("o").isNull(), F.col("n"))
+               .otherwise(F.greatest(F.col("o"), F.col("n"))))
+    return j.select(*KEY, "o", winner.alias("m"))
+
+
+def unpack_current(merged: DataFrame) -> DataFrame:
+    """The merged winners as a current-values table."""
+    return merged.select(*KEY, "m.value", "m.footnote_codes", "m.source_file", "m.file_modified")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tidemark.functions.web import MIRROR_BASE, file_name, folder_code, folder_url, safe_name
 from tidemark.operators import files as io
 from tidemark.operators import population as pop
-from tidemark.operators.series import current_values
+from tidemark.operators.series import current_values, merge_current, unpack_current
 from tidemark.plans import mirror as M
 from tidemark.plans import reports as R
 from tidemark.session import scratch_dir
@@ -29,7 +29,7 @@ from tidemark.sources.files import read_clean_delimited
 from tidemark.sources.tables import API_SNAPSHOTS, FILE_FETCHES, OBSERVATIONS, read_table
 
 
-def _persist(df: DataFrame, path: str) -> DataFrame:
+def persist_status(df: DataFrame, path: str) -> DataFrame:
     """Write status rows once and return them read back, so later actions do not redo side effects."""
     write_parquet(df, path)
     return df.sparkSession.read.parquet(path)
@@ -71,7 +71,7 @@ def write_mirror_files(fetches: DataFrame, mirror_root: str) -> DataFrame:
 def write_mirror_files_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "write_mirror_files")
     status = write_mirror_files(read_table(spark, tables_dir, FILE_FETCHES), root)
-    return _persist(status, f"{root}/_status")
+    return persist_status(status, f"{root}/_status")
 
 
 def delete_stale_files(pages: DataFrame, manifest: DataFrame, mirror_root: str) -> DataFrame:
@@ -178,7 +178,7 @@ def snapshot_population(snapshots: DataFrame, folder: str) -> DataFrame:
 def snapshot_population_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "snapshot_population")
     status = snapshot_population(read_table(spark, tables_dir, API_SNAPSHOTS), f"{root}/population")
-    return _persist(status, f"{root}/_status")
+    return persist_status(status, f"{root}/_status")
 
 
 # --- report tables and exports ---------------------------------------------------------------------------
@@ -248,11 +248,6 @@ def export_reports_csv_from_tables(spark: SparkSession, tables_dir: str) -> Data
 CURRENT_EXTRA = ("footnote_codes", "source_file")
 
 
-def _latest_struct(prefix: str = "") -> Column:
-    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in
-                      ("file_modified", "has_value", "value", "footnote_codes", "source_file")])
-
-
 def upsert_observations(current: VersionedTable, batch: DataFrame) -> DataFrame:
     """Merge newly released rows into the current-values table and commit its next version.
 
@@ -261,27 +256,15 @@ def upsert_observations(current: VersionedTable, batch: DataFrame) -> DataFrame:
     replaces a newer one. Returns one row per key of the merged table with its action:
     ``inserted``, ``updated`` (value, release time or footnotes changed) or ``unchanged``.
     """
-    spark = batch.sparkSession
     keys = ["series_id", "year", "period"]
-    incoming = current_values(batch, extra=CURRENT_EXTRA).withColumn("has_value", F.col("value").isNotNull())
-    before = current.read()
-    if before is None:
-        before = spark.createDataFrame([], incoming.schema)
-    else:
-        before = before.withColumn("has_value", F.col("value").isNotNull())
-    old = before.select(*keys, _latest_struct().alias("o"))
-    new = incoming.select(*keys, _latest_struct().alias("n"))
-    j = old.join(new, keys, "full")
-    pick = F.when(F.col("n").isNull(), F.col("o")).when(F.col("o").isNull(), F.col("n")).otherwise(
-        F.greatest(F.col("o"), F.col("n")))
-    merged = j.select(*keys, "o", pick.alias("m"))
+    merged = merge_current(current.read(), current_values(batch, extra=CURRENT_EXTRA))
     changed = ~(F.col("o.value").eqNullSafe(F.col("m.value")) & F.col("o.file_modified").eqNullSafe(F.col("m.file_modified"))
                 & F.trim(F.col("o.footnote_codes")).eqNullSafe(F.trim(F.col("m.footnote_codes"))))
     action = F.when(F.col("o").isNull(), "inserted").when(changed, "updated").otherwise("unchanged")
     report = merged.select(*keys, F.col("m.value").alias("value"), F.col("m.file_modified").alias("file_modified"),
                            action.alias("action"), "m")
     stable = report.checkpoint()
-    current.commit(stable.select(*keys, "m.value", "m.footnote_codes", "m.source_file", "m.file_modified"))
+    current.commit(unpack_current(stable))
     return stable.drop("m")
 
 
@@ -357,7 +340,7 @@ def copy_files(plan: DataFrame, mirror_root: str, state_dir: str, run_id: str,
                    .select("folder", "name", "source_ms",
                            F.coalesce(F.col("error"), F.col("werr"),
                                       F.when(F.col("status").isNull(), F.lit("no body"))).alias("err")))
-    persisted = _persist(status, f"{state_dir.rstrip('/')}/runs/{run_id}/copies")
+    persisted = persist_status(status, f"{state_dir.rstrip('/')}/runs/{run_id}/copies")
     attempted = persisted.withColumn("copy_error", F.when(F.col("err").isNotNull(), F.concat(
         F.col("name"), F.lit("; "), F.col("err")))).drop("err")
     _record(attempted.filter(F.col("copy_error").isNull()), state_dir, "copied", run_id)
@@ -378,7 +361,7 @@ def load_copied(plan: DataFrame, mirror_root: str, state_dir: str, run_id: str,
                                    f"{namespace}.{r['name'].replace('.', '_')}") for r in items], table_root)
     rows = [(r["folder"], r["name"], r["source_ms"], err) for r, (_, _, _, err) in zip(items, results)]
     status = spark.createDataFrame(rows, "folder string, name string, source_ms bigint, load_error string")
-    status = _persist(status, f"{state_dir.rstrip('/')}/runs/{run_id}/loads")
+    status = persist_status(status, f"{state_dir.rstrip('/')}/runs/{run_id}/loads")
     _record(status.filter(F.col("load_error").isNull()), state_dir, "loaded", run_id)
     return status
 
@@ -408,7 +391,7 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, fetches: DataFrame, manif
     """
     run_id = uuid.uuid4().hex
     state = state_dir.rstrip("/")
-    plan = _persist(M.sync_plan(pages, fetches, manifest), f"{state}/runs/{run_id}/plan")
+    plan = persist_status(M.sync_plan(pages, fetches, manifest), f"{state}/runs/{run_id}/plan")
     if not allow_empty_source and plan.filter(F.col("action") != "delete").limit(1).count() == 0:
         raise ValueError("the source listing is empty; refusing to sync (pass allow_empty_source=True)")
     copies = copy_files(plan, mirror_root, state, run_id, fetch)
@@ -420,12 +403,12 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, fetches: DataFrame, manif
     if failures:
         deleted = deletes.select("folder", "name", F.lit("skipped: earlier failures").alias("delete_error"))
     else:
-        done = _persist(io.delete_files(deletes.select("path")), f"{state}/runs/{run_id}/deletes")
+        done = persist_status(io.delete_files(deletes.select("path")), f"{state}/runs/{run_id}/deletes")
         deleted = deletes.join(done, "path").select(
             "folder", "name", F.when(F.col("status") == "failed", F.concat("name", F.lit("; "), "error")).alias("delete_error"))
         failures += [r[0] for r in deleted.filter(F.col("delete_error").isNotNull()).select("delete_error").collect()]
     folders = plan.select("folder").distinct()
-    _persist(rebuild_indexes(spark, folders, mirror_root), f"{state}/runs/{run_id}/indexes")
+    persist_status(rebuild_indexes(spark, folders, mirror_root), f"{state}/runs/{run_id}/indexes")
     outcome = F.coalesce("copy_error", "load_error", "delete_error", F.lit("ok"))
     report = (plan.join(copies.select("folder", "name", "copy_error", F.lit(True).alias("written_now")),
                         ["folder", "name"], "left")
@@ -433,7 +416,7 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, fetches: DataFrame, manif
                   .join(deleted, ["folder", "name"], "left")
                   .select("folder", "name", "action", outcome.alias("outcome"),
                           (F.coalesce("written_now", F.lit(False)) & F.col("copy_error").isNull()).alias("written")))
-    report = _persist(report, f"{state}/runs/{run_id}/report")
+    report = persist_status(report, f"{state}/runs/{run_id}/report")
     if failures:
         raise SyncFailed("Failed to import files: " + ", ".join(sorted(failures)), report)
     return report
@@ -461,3 +444,15 @@ def run_in_order(spark: SparkSession, steps: list[tuple[str, Callable[[], object
             failed = True
             out.append((name, "failed"))
     return spark.createDataFrame(out, "step string, status string")
+
+
+# --- the same results in SQL over the raw tables -------------------------------------------------------------
+
+WRITE_REPORT_TABLE_SQL = R.BEST_YEAR_SQL
+EXPORT_REPORTS_CSV_SQL = R.SERIES_WITH_POPULATION_SQL
+
+RUN_REPORTS_SQL = f"""
+SELECT 'best_year' AS report, count(*) AS row_count FROM ({R.BEST_YEAR_SQL}) b
+UNION ALL SELECT 'population_stats', 1
+UNION ALL SELECT 'series_with_population', count(*) FROM ({R.SERIES_WITH_POPULATION_SQL}) s
+"""

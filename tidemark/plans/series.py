@@ -19,7 +19,7 @@ from tidemark.sources.tables import CODE_LISTS, OBSERVATIONS, SERIES_META, read_
 
 OBS_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "source_file", "file_modified"]
 
-_CURRENT_SQL = """
+CURRENT_VALUES_SQL = """
 WITH o AS (SELECT trim(series_id) AS series_id, year, trim(period) AS period, value, file_modified
            FROM observations),
 r AS (SELECT *, row_number() OVER (PARTITION BY series_id, year, period
@@ -74,7 +74,7 @@ def year_over_year_change(obs: DataFrame) -> DataFrame:
 
 
 YEAR_OVER_YEAR_CHANGE_SQL = f"""
-WITH c AS ({_CURRENT_SQL}), v AS (SELECT * FROM c WHERE value IS NOT NULL AND period IN ('Q01','Q02','Q03','Q04','Q05'))
+WITH c AS ({CURRENT_VALUES_SQL}), v AS (SELECT * FROM c WHERE value IS NOT NULL AND period IN ('Q01','Q02','Q03','Q04','Q05'))
 SELECT a.series_id, a.year, a.period, a.value, b.value AS previous, a.value - b.value AS change,
        CASE WHEN b.value <> 0 THEN 100 * (a.value - b.value) / b.value END AS pct_change
 FROM v a JOIN v b ON a.series_id = b.series_id AND a.period = b.period AND a.year - 1 = b.year
@@ -91,7 +91,7 @@ def rolling_four_quarter_mean(obs: DataFrame) -> DataFrame:
 
 
 ROLLING_FOUR_QUARTER_MEAN_SQL = f"""
-WITH c AS ({_CURRENT_SQL}),
+WITH c AS ({CURRENT_VALUES_SQL}),
 q AS (SELECT *, year * 4 + CAST(substr(period, 3, 1) AS INT) AS qidx FROM c
       WHERE value IS NOT NULL AND period IN ('Q01','Q02','Q03','Q04'))
 SELECT series_id, year, period, value,
@@ -116,7 +116,7 @@ def top_series_by_growth(obs: DataFrame, meta: DataFrame, first: int = 2015, las
 
 
 TOP_SERIES_BY_GROWTH_SQL = f"""
-WITH c AS ({_CURRENT_SQL}),
+WITH c AS ({CURRENT_VALUES_SQL}),
 p AS (SELECT series_id, max(CASE WHEN year = 2015 THEN value END) AS v0, max(CASE WHEN year = 2024 THEN value END) AS v1
       FROM c WHERE period = 'Q05' AND value IS NOT NULL AND year IN (2015, 2024) GROUP BY 1),
 g AS (SELECT p.series_id, (v1 - v0) / v0 AS growth, m.measure_code FROM p
@@ -140,7 +140,7 @@ def series_trend(obs: DataFrame) -> DataFrame:
 
 
 SERIES_TREND_SQL = f"""
-WITH c AS ({_CURRENT_SQL}), p AS (SELECT * FROM c WHERE period = 'Q05' AND value IS NOT NULL)
+WITH c AS ({CURRENT_VALUES_SQL}), p AS (SELECT * FROM c WHERE period = 'Q05' AND value IS NOT NULL)
 SELECT series_id, count(*) AS n_points, regr_slope(value, year) AS slope, regr_intercept(value, year) AS intercept,
        CASE WHEN min(value) <> max(value) THEN regr_r2(value, year) END AS r2
 FROM p GROUP BY series_id HAVING count(*) >= 2
@@ -159,7 +159,7 @@ def value_outliers(obs: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 VALUE_OUTLIERS_SQL = f"""
-WITH c AS ({_CURRENT_SQL}),
+WITH c AS ({CURRENT_VALUES_SQL}),
 s AS (SELECT *, avg(value) OVER (PARTITION BY series_id) AS mu, stddev_samp(value) OVER (PARTITION BY series_id) AS sd
       FROM c WHERE value IS NOT NULL AND period IN ('Q01','Q02','Q03','Q04','Q05'))
 SELECT series_id, year, period, value, (value - mu) / sd AS z FROM s
@@ -177,7 +177,7 @@ def sector_yearly_summary(obs: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 SECTOR_YEARLY_SUMMARY_SQL = f"""
-WITH c AS ({_CURRENT_SQL})
+WITH c AS ({CURRENT_VALUES_SQL})
 SELECT m.sector_code, m.measure_code, c.year, count(DISTINCT c.series_id) AS n_series, count(c.value) AS n_values,
        avg(c.value) AS mean_value, min(c.value) AS min_value, max(c.value) AS max_value
 FROM c JOIN series_meta m ON trim(m.series_id) = c.series_id
@@ -199,7 +199,7 @@ def annual_vs_quarterly_check(obs: DataFrame) -> DataFrame:
 
 
 ANNUAL_VS_QUARTERLY_CHECK_SQL = f"""
-WITH c AS ({_CURRENT_SQL}),
+WITH c AS ({CURRENT_VALUES_SQL}),
 a AS (SELECT series_id, year,
              count(*) FILTER (WHERE period IN ('Q01','Q02','Q03','Q04')) AS n_q,
              avg(value) FILTER (WHERE period IN ('Q01','Q02','Q03','Q04')) AS quarterly_mean,
