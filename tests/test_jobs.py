@@ -148,11 +148,14 @@ def test_upsert_equals_full_rebuild(spark, odd):
 def test_ingest_delimited_cleans_headers_and_keeps_values(spark):
     root = fresh()
     with open(f"{root}/f.tsv", "wb") as fh:
-        fh.write(" series id \tyear\t value\tfoot-note\nA  \t2001\t  1.5\t\nB\t2002\t2\tP\nC\t20".encode("latin-1"))
+        fh.write((" series id \tyear\t value\tfoot-note\tbig\nA  \t2001\t  1.5\t\t 3000000000\nB\t2002\t2\tP\t1\n"
+                  "D \t 2003\t    \t \t-2\nC\t20").encode("latin-1"))
     back = J.ingest_delimited(spark, f"{root}/f.tsv", "raw_t.f_tsv", f"{root}/table")
-    assert back.columns == ["series_id", "year", "value", "foot_note"]
+    assert back.columns == ["series_id", "year", "value", "foot_note", "big"]
+    assert [f.dataType.simpleString() for f in back.schema.fields] == ["string", "int", "double", "string", "bigint"]
     assert [tuple(r) for r in back.orderBy("series_id").collect()] == [
-        ("A  ", 2001, 1.5, None), ("B", 2002, 2.0, "P"), ("C", 20, None, None)]
+        ("A  ", 2001, 1.5, None, 3000000000), ("B", 2002, 2.0, "P", 1), ("C", 20, None, None, None),
+        ("D ", 2003, None, " ", -2)]
     with open(f"{root}/bad.tsv", "w") as fh:
         fh.write("a-b\ta b\n1\t2\n")
     with pytest.raises(ValueError):

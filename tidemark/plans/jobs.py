@@ -107,7 +107,7 @@ def ingest_delimited(spark: SparkSession, path: str, table: str, table_path: str
 
 
 def load_tables(spark: SparkSession, files: list[tuple[str, str, str]], table_root: str | None = None,
-                parallelism: int = 4) -> list[tuple[str, str, int | None, str | None]]:
+                parallelism: int = 8) -> list[tuple[str, str, int | None, str | None]]:
     """Load each ``(file_name, path, table)`` as its own table; returns (name, table, rows, error).
 
     Every load is a distributed Spark job; a few run at once so that small files do not leave the

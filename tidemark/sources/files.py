@@ -2,27 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.clean import normalize_headers
 
+# A field that holds only white space counts as empty.
+_BLANK = r"^[ \t]*$"
+_INTEGER = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+_INT_MAX = 2**31 - 1
+
+
+def _strip(c: Column) -> Column:
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+
+
+def infer_column_types(df: DataFrame) -> DataFrame:
+    """Type string columns by their contents in one distributed pass.
+
+    A column whose every non-blank value is an integer becomes ``int`` (``bigint`` when a value does
+    not fit), one whose every non-blank value is a number becomes ``double``; blank fields of such
+    columns become null. Any other column stays a string with its values exactly as read.
+    """
+    cols = df.columns
+    stats = []
+    for i, c in enumerate(cols):
+        v = F.col(f"`{c}`")
+        nonblank = v.isNotNull() & ~v.rlike(_BLANK)
+        stats += [F.count(F.when(nonblank, 1)).alias(f"n{i}"),
+                  F.count(F.when(nonblank & v.rlike(_INTEGER), 1)).alias(f"i{i}"),
+                  F.count(F.when(nonblank & _strip(v).try_cast("double").isNotNull(), 1)).alias(f"d{i}"),
+                  F.max(F.when(nonblank & v.rlike(_INTEGER), F.abs(_strip(v).try_cast("decimal(38,0)")))).alias(f"m{i}")]
+    row = df.agg(*stats).collect()[0]
+    out = []
+    for i, c in enumerate(cols):
+        v = F.col(f"`{c}`")
+        n, ints, nums, biggest = row[f"n{i}"], row[f"i{i}"], row[f"d{i}"], row[f"m{i}"]
+        if n and ints == n:
+            kind = "int" if biggest is not None and biggest <= _INT_MAX else "bigint"
+        elif n and nums == n:
+            kind = "double"
+        else:
+            out.append(v.alias(c))
+            continue
+        out.append(F.when(v.rlike(_BLANK), None).otherwise(_strip(v)).try_cast(kind).alias(c))
+    return df.select(out)
+
 
 def read_delimited(spark: SparkSession, path: str | list[str], sep: str = "\t",
                    schema: T.StructType | None = None, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read tab-separated text with a header row, inferring types unless ``schema`` is given.
+    """Read tab-separated text with a header row, typing columns by content unless ``schema`` is given.
 
     Lines are split on ``sep`` only: quotes have no special meaning. Values keep their padding (no
     white-space trimming), an empty field is null, and a short last line yields nulls for its missing
-    fields. Large files are split across tasks. Passing ``schema`` skips
-    the inference pass over the data.
+    fields. Large files are split across tasks. Passing ``schema`` skips the typing pass.
     """
     reader = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
                    .option("quote", "")
                    .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                    .option("mode", "PERMISSIVE"))
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    return infer_column_types(reader.csv(path))
 
 
 def read_clean_delimited(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
