@@ -165,7 +165,8 @@ def snapshot_population(snapshots: DataFrame, folder: str) -> DataFrame:
                                 F.lit(".json")).alias("path"), F.encode("body", "UTF-8").alias("body"))
     written = io.write_files(good.select("path", "body")).select("path", F.col("status").alias("_w"), "error")
     stored = good.join(written, "path").select("snapshot_id", "_w", "error")
-    n = F.size(pop.envelope_records("body"))
+    records = pop.envelope_records("body")
+    n = F.when(records.isNotNull(), F.size(records))
     out = (rows.join(stored, "snapshot_id", "left")
                .select("snapshot_id",
                        F.when(F.col("reason").isNull() & (F.col("_w") == "written"), "stored")
