@@ -13,7 +13,7 @@ SQL_CHECKED = ["latest_observations", "year_over_year_change", "rolling_four_qua
                "series_trend", "value_outliers", "sector_yearly_summary", "annual_vs_quarterly_check",
                "best_year_by_measure", "dedupe_observations", "observation_revisions", "release_summary",
                "orphan_series", "series_coverage", "decode_series_catalog", "best_year_labeled",
-               "footnote_counts", "trim_strings", "quarantine_observations"]
+               "footnote_counts", "trim_strings", "quarantine_observations", "best_year_current"]
 
 OBS_SCHEMA = ("series_id string, year int, period string, value double, footnote_codes string, "
               "source_file string, file_modified timestamp")
@@ -99,3 +99,12 @@ def test_approximations_close_to_exact(spark, sf01):
         for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
             rank = (v <= r[name]).sum()
             assert abs(rank - q * n) <= 0.01 * n + 1
+
+
+def test_best_year_current_ignores_superseded_and_repeats(spark):
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
+    rows = [("A", 2001, "Q01", 5.0, None, "f", t1), ("A", 2001, "Q01", 1.0, None, "f", t2),
+            ("A", 2002, "Q01", 3.0, None, "f", t1), ("A", 2002, "Q01", 3.0, None, "f", t1),
+            ("A", 2002, "Q05", 100.0, None, "f", t1)]
+    got = [tuple(r) for r in S.best_year_current(spark.createDataFrame(rows, OBS_SCHEMA)).collect()]
+    assert got == [("A", 2002, 3.0)]

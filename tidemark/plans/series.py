@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clean import tidy_text, trim_spaces, trim_strings
-from tidemark.operators.series import (ANNUAL, PERIODS, QUARTERS, current_values, top_year,
+from tidemark.operators.series import (ANNUAL, PERIODS, QUARTERS, current_values, exact_sum, top_year,
                                        with_clean_keys, yearly_sums)
 from tidemark.sources.tables import CODE_LISTS, OBSERVATIONS, SERIES_META, read_table
 
@@ -225,6 +225,26 @@ FROM b LEFT JOIN series_meta m ON trim(m.series_id) = b.series_id GROUP BY 1, 2
 """
 
 
+def best_year_current(obs: DataFrame) -> DataFrame:
+    """Best year per series over current quarterly values (Q01-Q04, newest release per quarter).
+
+    Unlike the published best-year report, which sums every stored row, repeated rows and values
+    superseded by later releases do not count, and the annual value is not added to its quarters.
+    """
+    cur = current_values(obs, QUARTERS)
+    return top_year(cur.groupBy("series_id", "year").agg(exact_sum("value").alias("yearly_sum")))
+
+
+BEST_YEAR_CURRENT_SQL = f"""
+WITH c AS ({CURRENT_VALUES_SQL}),
+y AS (SELECT series_id, year, CAST(sum(CAST(value AS DECIMAL(18,3))) AS DOUBLE) AS yearly_sum
+      FROM c WHERE period IN ('Q01','Q02','Q03','Q04') GROUP BY 1, 2)
+SELECT series_id, year, yearly_sum FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY yearly_sum DESC NULLS LAST, year) AS rn FROM y) r
+WHERE rn = 1
+"""
+
+
 # --- releases and revisions --------------------------------------------------------------------------------
 
 def dedupe_observations(obs: DataFrame) -> DataFrame:
@@ -522,6 +542,10 @@ def best_year_by_measure_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return best_year_by_measure(_obs(spark, tables_dir), _meta(spark, tables_dir))
 
 
+def best_year_current_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return best_year_current(_obs(spark, tables_dir))
+
+
 def dedupe_observations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_observations(_obs(spark, tables_dir))
 
