@@ -108,3 +108,38 @@ def test_best_year_current_ignores_superseded_and_repeats(spark):
             ("A", 2002, "Q05", 100.0, None, "f", t1)]
     got = [tuple(r) for r in S.best_year_current(spark.createDataFrame(rows, OBS_SCHEMA)).collect()]
     assert got == [("A", 2002, 3.0)]
+
+
+def test_release_summary_follows_file_order_across_split_blocks(spark):
+    import glob
+    import random
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    rnd = random.Random(3)
+    times = [dt.datetime(2024, m, 1) for m in range(1, 7)]
+    rows = [(f"S{rnd.randrange(5)}", 2001, "Q01", None if rnd.random() < 0.1 else 1.0, None,
+             f"f{rnd.randrange(2)}", times[min(5, max(0, i // 700 + rnd.randrange(-1, 2)))]) for i in range(4000)]
+    path = tempfile.mkdtemp(prefix="run-") + "/obs"
+    spark.createDataFrame(rows, OBS_SCHEMA).coalesce(1).repartition(3).write.option(
+        "parquet.block.size", 4096).parquet(path)
+    files = sorted(glob.glob(f"{path}/*.parquet"))
+    ordered = [r for f in files for r in pq.read_table(f).to_pylist()]
+    want, newest = {}, None
+    for r in ordered:
+        key = (r["source_file"], r["file_modified"].replace(tzinfo=None))
+        n = want.setdefault(key, [0, set(), 0, 0])
+        n[0] += 1
+        n[1].add(r["series_id"])
+        n[2] += r["value"] is None
+        n[3] += newest is not None and newest > key[1]
+        newest = key[1] if newest is None or key[1] > newest else newest
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {(r["source_file"], r["file_modified"]): (r["n_rows"], r["n_series"], r["n_null_values"], r["n_late"])
+               for r in S.release_summary(spark.read.parquet(path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in want.items()}

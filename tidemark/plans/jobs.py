@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tidemark.functions.web import MIRROR_BASE, file_name, folder_code, folder_url, safe_name
 from tidemark.operators import files as io
 from tidemark.operators import population as pop
-from tidemark.operators.series import current_values, merge_current, unpack_current
+from tidemark.operators.series import current_values, merge_current
 from tidemark.plans import mirror as M
 from tidemark.plans import reports as R
 from tidemark.session import scratch_dir
@@ -256,24 +256,24 @@ def upsert_observations(current: VersionedTable, batch: DataFrame) -> DataFrame:
     chooses, so applying a batch twice changes nothing and a late row from an older release never
     replaces a newer one. Returns one row per key of the merged table with its action:
     ``inserted``, ``updated`` (value, release time or footnotes changed) or ``unchanged``.
+
+    The new version is written once, with each key's action beside it, and the report is read back
+    from it: the merge runs once even if the report is used many times.
     """
     keys = ["series_id", "year", "period"]
     merged = merge_current(current.read(), current_values(batch, extra=CURRENT_EXTRA))
     changed = ~(F.col("o.value").eqNullSafe(F.col("m.value")) & F.col("o.file_modified").eqNullSafe(F.col("m.file_modified"))
                 & F.trim(F.col("o.footnote_codes")).eqNullSafe(F.trim(F.col("m.footnote_codes"))))
     action = F.when(F.col("o").isNull(), "inserted").when(changed, "updated").otherwise("unchanged")
-    report = merged.select(*keys, F.col("m.value").alias("value"), F.col("m.file_modified").alias("file_modified"),
-                           action.alias("action"), "m")
-    stable = report.checkpoint()
-    current.commit(unpack_current(stable))
-    return stable.drop("m")
+    current.commit(merged.select(*keys, "m.value", "m.footnote_codes", "m.source_file", "m.file_modified",
+                                 action.alias("action")))
+    return current.read().select(*keys, "value", "file_modified", "action")
 
 
 def read_current(current: VersionedTable) -> DataFrame:
     """The current-values table in its published shape (footnotes trimmed)."""
-    df = current.read()
-    return df.select("series_id", "year", "period", "value", F.trim("footnote_codes").alias("footnote_codes"),
-                     "source_file", "file_modified")
+    return current.read().select("series_id", "year", "period", "value", F.trim("footnote_codes").alias("footnote_codes"),
+                                 "source_file", "file_modified")
 
 
 # --- mirror sync -------------------------------------------------------------------------------------------

@@ -282,27 +282,72 @@ WHERE prev IS NOT NULL AND old_value IS DISTINCT FROM new_value
 """
 
 
+def _table_order(obs: DataFrame) -> DataFrame:
+    """Tag rows with their position in table order: (file, block of the file, row within the file).
+
+    File scans expose this through Spark's ``_metadata`` columns, independent of how splits are packed
+    into tasks. A DataFrame that is not a file scan keeps its partition order instead.
+    """
+    try:
+        return obs.select("*", F.col("_metadata.file_path").alias("_file"),
+                          F.col("_metadata.file_block_start").alias("_block"),
+                          F.col("_metadata.row_index").alias("_row"))
+    except Exception:
+        return obs.select("*", F.lit("").alias("_file"), F.spark_partition_id().cast("long").alias("_block"),
+                          F.monotonically_increasing_id().alias("_row"))
+
+
+_LATE_SCHEMA = ("_file string, _block long, source_file string, file_modified timestamp, is_null boolean, "
+                "late boolean")
+
+
+def _late_within_blocks(batches):
+    """Per row: is a newer release time seen earlier in the same block? Rows of a block arrive in order
+    and contiguously, so a running maximum carried across batches suffices."""
+    import numpy as np
+    import pandas as pd
+    last_key, running = None, None
+    for pdf in batches:
+        fm = pdf["_fm"].to_numpy(dtype="int64")
+        keys = list(zip(pdf["_file"], pdf["_block"]))
+        late = np.zeros(len(pdf), dtype=bool)
+        for i, key in enumerate(keys):
+            if key != last_key:
+                last_key, running = key, None
+            late[i] = running is not None and running > fm[i]
+            running = fm[i] if running is None or fm[i] > running else running
+        yield pd.DataFrame({"_file": pdf["_file"], "_block": pdf["_block"], "source_file": pdf["source_file"],
+                            "file_modified": pdf["file_modified"], "is_null": pdf["is_null"], "late": late})
+
+
 def release_summary(obs: DataFrame) -> DataFrame:
     """Per source file and release: rows, series, null values, and rows that arrived late.
 
-    A row is late when some row before it in table order has a newer ``file_modified``. The running
-    maximum is computed without funnelling the table through one task: each scan partition's maximum
-    is carried into the partitions after it (one small row per partition), and the running maximum
-    within a partition comes from a window over that partition alone.
+    A row is late when some row before it in table order has a newer ``file_modified``. Table order
+    is (file, row within file). Each scan block computes its own running maximum in order, inside the
+    scan stage, so no row is shuffled for it; each block's carry-in (the newest release time of all
+    earlier blocks) comes from a window over one small row per block, and the two meet only after
+    rows are aggregated per (block, file, release).
     """
-    tagged = obs.select(trim_spaces("source_file").alias("source_file"), "file_modified",
-                        trim_spaces("series_id").alias("series_id"), "value",
-                        F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("rid"))
-    part_max = tagged.groupBy("pid").agg(F.max("file_modified").alias("pmax"))
-    carried = part_max.select("pid", F.max("pmax").over(
-        Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
-    within = Window.partitionBy("pid").orderBy("rid").rowsBetween(Window.unboundedPreceding, -1)
-    seen = tagged.withColumn("before", F.max("file_modified").over(within)).join(carried, "pid", "left")
-    late = F.col("file_modified") < F.greatest(F.col("before"), F.col("carried"))
-    return seen.groupBy("source_file", "file_modified").agg(
-        F.count("*").alias("n_rows"), F.countDistinct("series_id").alias("n_series"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null_values"),
-        F.count(F.when(late, 1)).alias("n_late"))
+    base = _table_order(obs).select(
+        "_file", "_block", "_row", trim_spaces("source_file").alias("source_file"), "file_modified",
+        F.unix_micros("file_modified").alias("_fm"), F.col("value").isNull().alias("is_null"))
+    flagged = base.mapInPandas(_late_within_blocks, _LATE_SCHEMA)
+    per_block = flagged.groupBy("_file", "_block", "source_file", "file_modified").agg(
+        F.count("*").alias("n_rows"), F.count(F.when(F.col("is_null"), 1)).alias("n_null"),
+        F.count(F.when(F.col("late"), 1)).alias("n_late_in_block"))
+    blocks = per_block.groupBy("_file", "_block").agg(F.max("file_modified").alias("block_max"))
+    carried = blocks.select("_file", "_block", F.max("block_max").over(
+        Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    late = F.when(F.col("file_modified") < F.col("carried"), F.col("n_rows")).otherwise(F.col("n_late_in_block"))
+    counts = (per_block.join(carried, ["_file", "_block"])
+                       .groupBy("source_file", "file_modified")
+                       .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_null").alias("n_null_values"),
+                            F.sum(late).alias("n_late")))
+    series = (obs.groupBy(trim_spaces("source_file").alias("source_file"), "file_modified")
+                 .agg(F.countDistinct(trim_spaces("series_id")).alias("n_series")))
+    return counts.join(series, ["source_file", "file_modified"]).select(
+        "source_file", "file_modified", "n_rows", "n_series", "n_null_values", "n_late")
 
 
 RELEASE_SUMMARY_SQL = """
@@ -484,16 +529,16 @@ FROM o
 """
 
 
-def write_quarantine(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write rows with no reason to the clean table and the others, with reason, to the quarantine.
+def write_quarantine(checked: DataFrame, root: str) -> tuple[str, str]:
+    """Write clean rows and quarantined rows (with reason) as two tables in one pass.
 
-    The checked rows are materialised once and both tables are cut from that copy, so the
-    validation joins run once and a lost executor does not make the two tables disagree.
+    Rows are routed by a partitioned write, so the data is read and validated once and every row is
+    written once; the clean table is ``<root>/table=clean`` and the quarantine ``<root>/table=quarantine``.
+    Returns the two folders.
     """
-    from tidemark.sinks.tables import write_parquet
-    stable = checked.checkpoint()
-    write_parquet(stable.filter(F.col("reason").isNull()).drop("reason"), clean_path)
-    write_parquet(stable.filter(F.col("reason").isNotNull()), quarantine_path)
+    routed = checked.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    routed.write.mode("overwrite").partitionBy("table").parquet(root)
+    return f"{root}/table=clean", f"{root}/table=quarantine"
 
 
 # --- table-level entry points ---------------------------------------------------------------------------
@@ -595,6 +640,15 @@ def quarantine_observations_from_tables(spark: SparkSession, tables_dir: str) ->
     from tidemark.session import scratch_dir
     root = scratch_dir(spark, "quarantine_observations")
     checked = quarantine_observations(_obs(spark, tables_dir), _meta(spark, tables_dir), _codes(spark, tables_dir))
-    write_quarantine(checked, f"{root}/clean", f"{root}/quarantine")
-    clean = spark.read.parquet(f"{root}/clean").withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(f"{root}/quarantine"))
+    clean_path, quarantine_path = write_quarantine(checked, root)
+    cols = OBS_COLUMNS + ["reason"]
+    parts = []
+    for path in (clean_path, quarantine_path):
+        try:
+            parts.append(spark.read.schema(checked.schema).parquet(path).select(cols))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+    if not parts:
+        return spark.createDataFrame([], checked.select(cols).schema)
+    return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
