@@ -229,3 +229,15 @@ def test_run_in_order_stops_after_failure(spark):
         raise RuntimeError("x")
     got = [tuple(r) for r in J.run_in_order(spark, [("a", lambda: 1), ("b", boom), ("c", lambda: 1)]).collect()]
     assert got == [("a", "succeeded"), ("b", "failed"), ("c", "not_run")]
+
+
+def test_ensure_table_creates_once_and_rejects_bad_names(spark):
+    from pyspark.sql import types as T
+
+    from tidemark.sinks.tables import ensure_table
+    schema = T.StructType([T.StructField("a", T.IntegerType())])
+    ensure_table(spark, "ensure_t.items", schema)
+    ensure_table(spark, "ensure_t.items", schema)
+    assert spark.table("ensure_t.items").schema == schema
+    with pytest.raises(ValueError):
+        ensure_table(spark, "no_namespace", schema)

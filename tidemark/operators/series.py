@@ -6,7 +6,7 @@ input partition before the shuffle and no group is ever collected into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clean import trim_spaces
@@ -70,13 +70,21 @@ def yearly_sums(obs: DataFrame, periods: list[str] | None = None) -> DataFrame:
 
 
 def top_year(yearly: DataFrame, keys: list[str] | None = None, value: str = "yearly_sum",
-             year: str = "year") -> DataFrame:
+             year: str = "year", method: str = "aggregate") -> DataFrame:
     """Per group, the year with the largest value; ties go to the earliest year.
 
     A null value ranks below any number, so a group whose values are all null gets its earliest year
-    and a null value. This is a second, already-reduced aggregation: one row per (group, year) in.
+    and a null value. ``method="aggregate"`` takes a max over an ordered struct (partial aggregation on
+    each partition before the shuffle); ``method="window"`` numbers the years of each group and keeps
+    the first, which Spark plans with a group limit on both sides of the shuffle. Both give the same rows.
     """
     keys = keys or ["series_id"]
+    if method == "window":
+        order = Window.partitionBy(*keys).orderBy(F.col(value).desc_nulls_last(), F.col(year).asc())
+        return (yearly.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1)
+                      .select(*keys, F.col(year).cast("int").alias(year), value))
+    if method != "aggregate":
+        raise ValueError(f"unknown method {method!r}")
     pick = F.max(F.struct(F.col(value).isNotNull().alias("has_value"), F.col(value).alias("v"),
                           (-F.col(year)).alias("neg_year"))).alias("pick")
     return (yearly.groupBy(*keys).agg(pick)

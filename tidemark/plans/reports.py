@@ -34,9 +34,12 @@ def yearly_sum(obs: DataFrame) -> DataFrame:
     return yearly_sums(obs)
 
 
-def best_year(obs: DataFrame, periods: list[str] | None = None) -> DataFrame:
-    """Per series, the year of the largest exact yearly sum (earliest on ties) and that sum."""
-    return top_year(yearly_sums(obs, periods))
+def best_year(obs: DataFrame, periods: list[str] | None = None, method: str = "aggregate") -> DataFrame:
+    """Per series, the year of the largest exact yearly sum (earliest on ties) and that sum.
+
+    ``method`` chooses how the top year is picked (see :func:`tidemark.operators.series.top_year`).
+    """
+    return top_year(yearly_sums(obs, periods), method=method)
 
 
 def best_year_quarters(obs: DataFrame) -> DataFrame:
