@@ -134,3 +134,30 @@ def test_flatten_population(spark):
     got = R.flatten_population(snaps).collect()
     assert [tuple(r) for r in got] == [(1, "01", "Ünïon", 2014, 2014, None, "u"),
                                        (1, "01", None, None, None, None, None)]
+
+
+def test_reports_from_files_match_tables(spark, sf01, tmp_path):
+    from collections import Counter
+
+    from tidemark.plans import jobs as J
+    # mirror one data file's body and store the API responses, then report from the files
+    fetches = spark.read.parquet(f"{sf01}/file_fetches.parquet")
+    body = (J.latest_bodies(fetches).filter(F.col("url").endswith("qd/qd.data.0.Current")).collect()[0]["body"])
+    (tmp_path / "qd.data.0.Current").write_bytes(bytes(body))
+    snaps = spark.read.parquet(f"{sf01}/api_snapshots.parquet")
+    stored = J.snapshot_population(snaps, str(tmp_path / "population")).collect()
+    newest = max((r for r in snaps.collect() if "Nation" in r["endpoint"] and
+                  any(s["snapshot_id"] == r["snapshot_id"] and s["status"] == "stored" for s in stored)),
+                 key=lambda r: (r["fetched_at"], r["snapshot_id"]))
+    got = R.reports_from_files(spark, str(tmp_path / "qd.data.0.Current"),
+                               str(tmp_path / "population" / f"{newest['snapshot_id']}.json"))
+    stats_tables = R.population_stats_from_tables(spark, sf01).collect()[0]
+    stats_files = got["population_stats"].collect()[0]
+    assert stats_files["mean_population"] == pytest.approx(stats_tables["mean_population"], rel=1e-12)
+    assert stats_files["std_population"] == pytest.approx(stats_tables["std_population"], rel=1e-12)
+    rows = R.series_rows_from_files(spark, str(tmp_path / "qd.data.0.Current"))
+    assert rows.columns == ["series_id", "year", "period", "value", "footnote_codes"]
+    assert got["best_year"].count() == rows.select("series_id").distinct().count()
+    joined = got["series_with_population"].collect()
+    assert Counter((r["year"], r["Population"] is not None) for r in joined) == Counter(
+        (r["year"], 2013 <= r["year"] <= 2018) for r in rows.filter("series_id = 'QDS4100031001' AND period = 'Q01'").collect())

@@ -273,7 +273,7 @@ def upsert_observations(current: VersionedTable, batch: DataFrame) -> DataFrame:
 def read_current(current: VersionedTable) -> DataFrame:
     """The current-values table in its published shape (footnotes trimmed)."""
     return current.read().select("series_id", "year", "period", "value", F.trim("footnote_codes").alias("footnote_codes"),
-                                 "source_file", "file_modified")
+                                 F.trim("source_file").alias("source_file"), "file_modified")
 
 
 # --- mirror sync -------------------------------------------------------------------------------------------

@@ -228,3 +228,35 @@ def flatten_population_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 def validate_json_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_json(read_table(spark, tables_dir, API_SNAPSHOTS))
+
+
+# --- the reports from saved files ------------------------------------------------------------------------
+
+def population_lookup_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``(Year, Population)`` records of saved API responses (one JSON document per file).
+
+    Each file is one envelope; its ``data`` array is exploded on the executors.
+    """
+    from tidemark.functions.jsondoc import ENVELOPE_SCHEMA, typed_record_columns
+    from tidemark.sources.files import read_json_document
+    docs = read_json_document(spark, paths, schema=ENVELOPE_SCHEMA)
+    return docs.select(F.explode("data").alias("r")).select(*typed_record_columns("r")).select("Year", "Population")
+
+
+def series_rows_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Series rows from mirrored tab-separated data files: clean headers, then trim every string value."""
+    from tidemark.sources.files import read_clean_delimited
+    return trim_strings(read_clean_delimited(spark, paths))
+
+
+def reports_from_files(spark: SparkSession, series_paths: str | list[str], population_paths: str | list[str],
+                       series_id: str = TARGET_SERIES, period: str = TARGET_PERIOD) -> dict[str, DataFrame]:
+    """The three published reports computed straight from mirrored series files and saved responses."""
+    rows = series_rows_from_files(spark, series_paths)
+    lookup = population_lookup_from_files(spark, population_paths)
+    keep = [c for c in rows.columns]
+    joined = rows.filter((F.col("series_id") == series_id) & (F.col("period") == period))
+    joined = (joined.join(lookup.filter(F.col("Year").between(*LOOKUP_YEARS)), joined["year"] == lookup["Year"], "left")
+                    .select(*[joined[c] for c in keep], lookup["Population"]))
+    return {"best_year": best_year(rows), "population_stats": population_stats(lookup),
+            "series_with_population": joined}

@@ -39,7 +39,7 @@ def latest_observations(obs: DataFrame) -> DataFrame:
     """The current row of every series, year and period, with footnotes and file of the chosen row."""
     cur = current_values(obs, extra=("footnote_codes", "source_file"))
     return cur.select("series_id", "year", "period", "value", trim_spaces("footnote_codes").alias("footnote_codes"),
-                      "source_file", "file_modified")
+                      trim_spaces("source_file").alias("source_file"), "file_modified")
 
 
 def latest_observations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,10 +53,11 @@ def latest_observations_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 LATEST_OBSERVATIONS_SQL = """
 WITH o AS (SELECT trim(series_id) AS series_id, year, trim(period) AS period, value, footnote_codes AS raw_footnote,
-                  trim(footnote_codes) AS footnote_codes, source_file, file_modified FROM observations),
+                  trim(footnote_codes) AS footnote_codes, source_file AS raw_source, trim(source_file) AS source_file,
+                  file_modified FROM observations),
 r AS (SELECT *, row_number() OVER (PARTITION BY series_id, year, period
               ORDER BY file_modified DESC, (value IS NOT NULL) DESC, value DESC,
-                       raw_footnote DESC NULLS LAST, source_file DESC NULLS LAST) AS rn FROM o)
+                       raw_footnote DESC NULLS LAST, raw_source DESC NULLS LAST) AS rn FROM o)
 SELECT series_id, year, period, value, footnote_codes, source_file, file_modified FROM r WHERE rn = 1
 """
 
