@@ -25,7 +25,7 @@ from tidemark.plans import reports as R
 from tidemark.session import scratch_dir
 from tidemark.sinks.tables import ensure_namespace, read_csv, write_csv, write_parquet, write_table
 from tidemark.sinks.versioned import VersionedTable
-from tidemark.sources.files import read_clean_delimited
+from tidemark.sources.files import read_clean_delimited_counted
 from tidemark.sources.tables import API_SNAPSHOTS, FILE_FETCHES, OBSERVATIONS, read_table
 
 
@@ -101,9 +101,15 @@ def ingest_delimited(spark: SparkSession, path: str, table: str, table_path: str
     Values are kept as read. Colliding header names raise before anything is written. Returns the
     table as read back.
     """
-    df = read_clean_delimited(spark, path)
+    return ingest_delimited_counted(spark, path, table, table_path)[0]
+
+
+def ingest_delimited_counted(spark: SparkSession, path: str, table: str,
+                             table_path: str | None = None) -> tuple[DataFrame, int]:
+    """:func:`ingest_delimited` plus the file's data-row count, taken in the typing pass."""
+    df, rows = read_clean_delimited_counted(spark, path)
     write_table(df, table, path=table_path)
-    return spark.table(table)
+    return spark.table(table), rows
 
 
 def load_tables(spark: SparkSession, files: list[tuple[str, str, str]], table_root: str | None = None,
@@ -117,7 +123,7 @@ def load_tables(spark: SparkSession, files: list[tuple[str, str, str]], table_ro
         name, path, table = item
         try:
             loc = f"{table_root.rstrip('/')}/{table}" if table_root else None
-            rows = ingest_delimited(spark, path, table, loc).count()
+            rows = ingest_delimited_counted(spark, path, table, loc)[1]
             return name, table, rows, None
         except Exception as exc:
             return name, table, None, f"{name}; {type(exc).__name__}: {str(exc).splitlines()[0]}"

@@ -25,8 +25,13 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     not fit), one whose every non-blank value is a number becomes ``double``; blank fields of such
     columns become null. Any other column stays a string with its values exactly as read.
     """
+    return infer_and_count(df)[0]
+
+
+def infer_and_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`infer_column_types` plus the number of rows, counted in the same pass."""
     cols = df.columns
-    stats = []
+    stats = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`")
         nonblank = v.isNotNull() & ~v.rlike(_BLANK)
@@ -47,16 +52,17 @@ def infer_column_types(df: DataFrame) -> DataFrame:
             out.append(v.alias(c))
             continue
         out.append(F.when(v.rlike(_BLANK), None).otherwise(_strip(v)).try_cast(kind).alias(c))
-    return df.select(out)
+    return df.select(out), row["_rows"]
 
 
 def read_delimited(spark: SparkSession, path: str | list[str], sep: str = "\t",
-                   schema: T.StructType | None = None, encoding: str = "ISO-8859-1") -> DataFrame:
+                   schema: T.StructType | None = None, encoding: str = "ISO-8859-1", typed: bool = True) -> DataFrame:
     """Read tab-separated text with a header row, typing columns by content unless ``schema`` is given.
 
     Lines are split on ``sep`` only: quotes have no special meaning. Values keep their padding (no
     white-space trimming), an empty field is null, and a short last line yields nulls for its missing
-    fields. Large files are split across tasks. Passing ``schema`` skips the typing pass.
+    fields. Large files are split across tasks. Passing ``schema`` skips the typing pass, and
+    ``typed=False`` keeps every column a string.
     """
     reader = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
                    .option("quote", "")
@@ -64,7 +70,7 @@ def read_delimited(spark: SparkSession, path: str | list[str], sep: str = "\t",
                    .option("mode", "PERMISSIVE"))
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return infer_column_types(reader.csv(path))
+    return infer_column_types(reader.csv(path)) if typed else reader.csv(path)
 
 
 def read_clean_delimited(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
@@ -72,6 +78,13 @@ def read_clean_delimited(spark: SparkSession, path: str | list[str], **options)
     return normalize_headers(read_delimited(spark, path, **options))
 
 
+def read_clean_delimited_counted(spark: SparkSession, path: str | list[str], sep: str = "\t",
+                                 encoding: str = "ISO-8859-1") -> tuple[DataFrame, int]:
+    """Clean-header, content-typed rows of delimited files and their row count, from one typing pass."""
+    raw = normalize_headers(read_delimited(spark, path, sep=sep, schema=None, encoding=encoding, typed=False))
+    return infer_and_count(raw)
+
+
 def read_json_document(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
     """Read files that each hold one (possibly multi-line) JSON document, one row per file."""
     reader = spark.read.option("multiLine", True)
