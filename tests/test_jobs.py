@@ -241,3 +241,27 @@ def test_ensure_table_creates_once_and_rejects_bad_names(spark):
     assert spark.table("ensure_t.items").schema == schema
     with pytest.raises(ValueError):
         ensure_table(spark, "no_namespace", schema)
+
+
+def test_live_listing_and_headers_feed_the_plan(spark):
+    from tidemark.plans import mirror as M
+    src = fresh()
+    os.makedirs(f"{src}/qd")
+    # Made-up source folder: an index page and two files.
+    for name, body in (("qd.a", b"x\ty\n1\t2\n"), ("qd.b", b"free text\n")):
+        open(f"{src}/qd/{name}", "wb").write(body)
+        os.utime(f"{src}/qd/{name}", (1_700_000_000, 1_700_000_000))
+    open(f"{src}/qd/index.html", "w").write('<a href="qd.a">qd.a</a><a href="qd.b">qd.b</a><a href="/">[Up]</a>')
+    folder = f"file://{src}/qd/"
+    pages = J.fetch_listings(spark.createDataFrame([(folder + "index.html",)], "url string"))
+    page = pages.collect()[0]
+    assert page["http_status"] == 200 and "qd.a" in page["html"]
+    # the listing's folder URL is the page URL's folder
+    pages = pages.withColumn("url", F.lit(folder))
+    names = [r["name"] for r in M.source_file_names(pages).collect()]
+    assert sorted(names) == ["qd.a", "qd.b"]
+    heads = J.fetch_headers(spark.createDataFrame([(folder + n,) for n in names], "url string"))
+    manifest = spark.createDataFrame([("/mirror/series/qd/qd.a", "/mirror/series/qd/", "qd.a", 1_700_000_000_000, 1)],
+                                     MANIFEST_SCHEMA)
+    plan = {r["name"]: (r["source_ms"], r["action"]) for r in M.plan_sync(pages, heads, manifest).collect()}
+    assert plan == {"qd.a": (1_700_000_000_000, "skip"), "qd.b": (1_700_000_000_000, "add")}

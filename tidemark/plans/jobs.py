@@ -282,6 +282,32 @@ def read_current(current: VersionedTable) -> DataFrame:
                                  F.trim("source_file").alias("source_file"), "file_modified")
 
 
+# --- live requests shaped like the recorded tables -----------------------------------------------------
+
+def fetch_listings(urls: DataFrame, fetch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """GET each folder ``url`` and return rows shaped like ``listing_pages`` (page id, url, time, status, html).
+
+    Listing pages are decoded as UTF-8; a failed request keeps its status (null on timeouts) and a null page.
+    """
+    got = (fetch or io.fetch_urls)(urls.select("url").distinct())
+    return got.select(F.xxhash64("url", F.current_timestamp()).alias("page_id"), "url",
+                      F.current_timestamp().alias("fetched_at"), "http_status",
+                      F.when(F.col("body").isNotNull(), F.decode("body", "UTF-8")).alias("html"))
+
+
+def fetch_headers(urls: DataFrame, user_agent: str = io.DEFAULT_USER_AGENT) -> DataFrame:
+    """HEAD each source file ``url`` and return rows shaped like ``file_fetches`` (no bodies).
+
+    Only headers travel, so planning a sync reads no file content; bodies are fetched later, and only
+    for the files the plan copies.
+    """
+    got = io.fetch_urls(urls.select("url").distinct(), user_agent=user_agent, method="HEAD")
+    return got.select(F.xxhash64("url", F.current_timestamp()).alias("fetch_id"), "url", F.lit("HEAD").alias("method"),
+                      F.current_timestamp().alias("fetched_at"), "http_status", "last_modified",
+                      F.lit(None).cast("long").alias("content_length"), F.lit(None).cast("binary").alias("body"),
+                      "error")
+
+
 # --- mirror sync -------------------------------------------------------------------------------------------
 
 class SyncFailed(RuntimeError):
