@@ -13,7 +13,7 @@ SQL_CHECKED = ["latest_observations", "year_over_year_change", "rolling_four_qua
                "series_trend", "value_outliers", "sector_yearly_summary", "annual_vs_quarterly_check",
                "best_year_by_measure", "dedupe_observations", "observation_revisions", "release_summary",
                "orphan_series", "series_coverage", "decode_series_catalog", "best_year_labeled",
-               "footnote_counts", "trim_strings", "quarantine_observations", "best_year_current"]
+               "footnote_counts", "trim_strings", "quarantine_observations", "best_year_current", "series_gaps"]
 
 OBS_SCHEMA = ("series_id string, year int, period string, value double, footnote_codes string, "
               "source_file string, file_modified timestamp")
@@ -143,3 +143,12 @@ def test_release_summary_follows_file_order_across_split_blocks(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in want.items()}
+
+
+def test_series_gaps_counts_missing_quarters(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [("A", 2000, "Q04", 1.0), ("A", 2001, "Q01", 1.0), ("A", 2001, "Q03", None), ("A", 2002, "Q02", 1.0),
+            ("B", 2001, "Q02", 1.0), ("A", 1999, "Q05", 1.0)]
+    df = spark.createDataFrame([(s, y, p, v, None, "f", t) for s, y, p, v in rows], OBS_SCHEMA)
+    got = {r["series_id"]: tuple(r)[1:] for r in S.series_gaps(df).collect()}
+    assert got == {"A": (2000, 4, 2002, 2, 7, 3, 4), "B": (2001, 2, 2001, 2, 1, 1, 0)}

@@ -246,6 +246,37 @@ WHERE rn = 1
 """
 
 
+def series_gaps(obs: DataFrame) -> DataFrame:
+    """Quarters missing inside each series' span of current quarterly values.
+
+    Per trimmed series: the first and last quarter (as year*4 + quarter) with a non-null current value,
+    how many quarters that span holds, how many have a value, and the difference. One aggregation with
+    a partial step after the current-value reduction; no window or calendar table is needed.
+    """
+    cur = current_values(obs, QUARTERS).filter(F.col("value").isNotNull())
+    q = cur.select("series_id", (F.col("year") * 4 + F.substring("period", 3, 1).cast("int") - 1).alias("qidx"))
+    per = q.groupBy("series_id").agg(F.min("qidx").alias("lo"), F.max("qidx").alias("hi"),
+                                      F.count("*").alias("n_present"))
+    span = F.col("hi") - F.col("lo") + 1
+    return per.select("series_id", F.floor(F.col("lo") / 4).cast("int").alias("first_year"),
+                      (F.col("lo") % 4 + 1).cast("int").alias("first_quarter"),
+                      F.floor(F.col("hi") / 4).cast("int").alias("last_year"),
+                      (F.col("hi") % 4 + 1).cast("int").alias("last_quarter"),
+                      span.alias("n_expected"), "n_present", (span - F.col("n_present")).alias("n_missing"))
+
+
+SERIES_GAPS_SQL = f"""
+WITH c AS ({CURRENT_VALUES_SQL}),
+q AS (SELECT series_id, year * 4 + CAST(substr(period, 3, 1) AS INT) - 1 AS qidx FROM c
+      WHERE value IS NOT NULL AND period IN ('Q01','Q02','Q03','Q04')),
+p AS (SELECT series_id, min(qidx) AS lo, max(qidx) AS hi, count(*) AS n_present FROM q GROUP BY 1)
+SELECT series_id, CAST(floor(lo / 4) AS INT) AS first_year, CAST(lo % 4 + 1 AS INT) AS first_quarter,
+       CAST(floor(hi / 4) AS INT) AS last_year, CAST(hi % 4 + 1 AS INT) AS last_quarter,
+       hi - lo + 1 AS n_expected, n_present, hi - lo + 1 - n_present AS n_missing
+FROM p
+"""
+
+
 # --- releases and revisions --------------------------------------------------------------------------------
 
 def dedupe_observations(obs: DataFrame) -> DataFrame:
@@ -592,6 +623,10 @@ def best_year_current_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return best_year_current(_obs(spark, tables_dir))
 
 
+def series_gaps_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_gaps(_obs(spark, tables_dir))
+
+
 def dedupe_observations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_observations(_obs(spark, tables_dir))
 
