@@ -68,6 +68,8 @@ def _check_bodies(bodies: pd.Series) -> pd.DataFrame:
 
 def json_object_check(body: Column | str) -> Column:
     """Struct ``(valid, reason)`` telling whether each body is exactly one JSON object."""
+    from tidemark.session import ensure_importable
+    ensure_importable()
     return _check_bodies(F.col(body) if isinstance(body, str) else body)
 
 

@@ -364,6 +364,8 @@ def release_summary(obs: DataFrame) -> DataFrame:
     base = _table_order(obs).select(
         "_file", "_block", "_row", trim_spaces("source_file").alias("source_file"), "file_modified",
         F.unix_micros("file_modified").alias("_fm"), F.col("value").isNull().alias("is_null"))
+    from tidemark.session import ensure_importable
+    ensure_importable()
     flagged = base.mapInPandas(_late_within_blocks, _LATE_SCHEMA)
     per_block = flagged.groupBy("_file", "_block", "source_file", "file_modified").agg(
         F.count("*").alias("n_rows"), F.count(F.when(F.col("is_null"), 1)).alias("n_null"),

@@ -75,3 +75,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(archive)
     sc._tidemark_shipped = True
+
+
+def ensure_importable() -> None:
+    """Ship the package to Python workers of the active session, once, unless it is installed there.
+
+    Operators that run Python on executors call this when they build their plan. A package installed
+    into the interpreter's site-packages is taken to be installed on the executors as well.
+    """
+    import os
+    import site
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    roots = [os.path.abspath(p) for p in site.getsitepackages() + [site.getusersitepackages()]]
+    if any(here.startswith(r + os.sep) for r in roots):
+        return
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
