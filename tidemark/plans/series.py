@@ -329,27 +329,45 @@ def _table_order(obs: DataFrame) -> DataFrame:
                           F.monotonically_increasing_id().alias("_row"))
 
 
-_LATE_SCHEMA = ("_file string, _block long, source_file string, file_modified timestamp, is_null boolean, "
-                "late boolean")
+_LATE_SCHEMA = ("_file string, _block long, source_file string, _fm long, series_id string, n_rows long, "
+                "n_null long, n_late long")
 
 
 def _late_within_blocks(batches):
-    """Per row: is a newer release time seen earlier in the same block? Rows of a block arrive in order
-    and contiguously, so a running maximum carried across batches suffices."""
+    """Per (block, source file, release, series): rows, null values and rows that come after a newer
+    release in the same block. Rows of a block arrive in order and contiguously, so a running maximum per run
+    of equal block keys, carried across batches, decides lateness; numpy does the work per run and
+    each batch leaves the task already aggregated."""
     import numpy as np
     import pandas as pd
     last_key, running = None, None
     for pdf in batches:
+        n = len(pdf)
+        if n == 0:
+            continue
         fm = pdf["_fm"].to_numpy(dtype="int64")
-        keys = list(zip(pdf["_file"], pdf["_block"]))
-        late = np.zeros(len(pdf), dtype=bool)
-        for i, key in enumerate(keys):
+        files, blocks = pdf["_file"].to_numpy(), pdf["_block"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])])
+        late = np.zeros(n, dtype=bool)
+        for s, e in zip(starts, list(starts[1:]) + [n]):
+            key = (files[s], blocks[s])
             if key != last_key:
                 last_key, running = key, None
-            late[i] = running is not None and running > fm[i]
-            running = fm[i] if running is None or fm[i] > running else running
-        yield pd.DataFrame({"_file": pdf["_file"], "_block": pdf["_block"], "source_file": pdf["source_file"],
-                            "file_modified": pdf["file_modified"], "is_null": pdf["is_null"], "late": late})
+            seen = np.maximum.accumulate(fm[s:e])
+            before = np.empty(e - s, dtype="int64")
+            before[0] = running if running is not None else np.iinfo("int64").min
+            before[1:] = seen[:-1]
+            if running is not None:
+                np.maximum(before, running, out=before)
+            late[s:e] = before > fm[s:e]
+            running = int(seen[-1]) if running is None else max(running, int(seen[-1]))
+        part = pd.DataFrame({"_file": files, "_block": blocks, "source_file": pdf["source_file"].to_numpy(),
+                             "_fm": fm, "series_id": pdf["series_id"].to_numpy(),
+                             "n_null": pdf["is_null"].to_numpy(dtype=bool), "n_late": late})
+        keys = ["_file", "_block", "source_file", "_fm", "series_id"]
+        agg = part.groupby(keys, sort=False, dropna=False).agg(
+            n_rows=("n_late", "size"), n_null=("n_null", "sum"), n_late=("n_late", "sum")).reset_index()
+        yield agg[keys + ["n_rows", "n_null", "n_late"]]
 
 
 def release_summary(obs: DataFrame) -> DataFrame:
@@ -357,29 +375,31 @@ def release_summary(obs: DataFrame) -> DataFrame:
 
     A row is late when some row before it in table order has a newer ``file_modified``. Table order
     is (file, row within file). Each scan block computes its own running maximum in order, inside the
-    scan stage, so no row is shuffled for it; each block's carry-in (the newest release time of all
-    earlier blocks) comes from a window over one small row per block, and the two meet only after
-    rows are aggregated per (block, file, release).
+    scan stage, and leaves it already aggregated per (block, source file, release), so no row is
+    shuffled for it; each block's carry-in (the newest release time of all earlier blocks) comes from
+    a window over one small row per block, applied to those aggregates.
     """
-    base = _table_order(obs).select(
-        "_file", "_block", "_row", trim_spaces("source_file").alias("source_file"), "file_modified",
-        F.unix_micros("file_modified").alias("_fm"), F.col("value").isNull().alias("is_null"))
     from tidemark.session import ensure_importable
+    base = _table_order(obs).select(
+        "_file", "_block", "_row", trim_spaces("source_file").alias("source_file"),
+        F.unix_micros("file_modified").alias("_fm"), trim_spaces("series_id").alias("series_id"),
+        F.col("value").isNull().alias("is_null"))
     ensure_importable()
-    flagged = base.mapInPandas(_late_within_blocks, _LATE_SCHEMA)
-    per_block = flagged.groupBy("_file", "_block", "source_file", "file_modified").agg(
-        F.count("*").alias("n_rows"), F.count(F.when(F.col("is_null"), 1)).alias("n_null"),
-        F.count(F.when(F.col("late"), 1)).alias("n_late_in_block"))
-    blocks = per_block.groupBy("_file", "_block").agg(F.max("file_modified").alias("block_max"))
+    # Both aggregations below are satisfied by this one partitioning of the reduced rows, so Spark
+    # reuses the exchange and the in-order pass over the table runs once.
+    partial = base.mapInPandas(_late_within_blocks, _LATE_SCHEMA).repartition("source_file", "_fm")
+    per_block = partial.groupBy("_file", "_block", "source_file", "_fm").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_null").alias("n_null"), F.sum("n_late").alias("n_late_in_block"))
+    blocks = per_block.groupBy("_file", "_block").agg(F.max("_fm").alias("block_max"))
     carried = blocks.select("_file", "_block", F.max("block_max").over(
         Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
-    late = F.when(F.col("file_modified") < F.col("carried"), F.col("n_rows")).otherwise(F.col("n_late_in_block"))
+    late = F.when(F.col("_fm") < F.col("carried"), F.col("n_rows")).otherwise(F.col("n_late_in_block"))
     counts = (per_block.join(carried, ["_file", "_block"])
-                       .groupBy("source_file", "file_modified")
+                       .groupBy("source_file", F.timestamp_micros("_fm").alias("file_modified"))
                        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_null").alias("n_null_values"),
                             F.sum(late).alias("n_late")))
-    series = (obs.groupBy(trim_spaces("source_file").alias("source_file"), "file_modified")
-                 .agg(F.countDistinct(trim_spaces("series_id")).alias("n_series")))
+    series = (partial.groupBy("source_file", F.timestamp_micros("_fm").alias("file_modified"))
+                     .agg(F.countDistinct("series_id").alias("n_series")))
     return counts.join(series, ["source_file", "file_modified"]).select(
         "source_file", "file_modified", "n_rows", "n_series", "n_null_values", "n_late")
 
