@@ -49,11 +49,20 @@ def current_values(obs: DataFrame, periods: list[str] | None = None,
 
     Keys are trimmed first. Among rows of the newest ``file_modified`` a non-null value is preferred, then
     the largest value; ``extra`` columns come from the chosen row. ``periods`` restricts the period codes.
-    The choice is a max over an ordered struct, so arrival order and repeated rows do not matter.
+    The choice does not depend on arrival order or repeated rows.
+
+    Without ``extra`` columns this is two hash aggregations with primitive buffers: the largest value of
+    each release (``max`` skips nulls, so a non-null value wins), then the value of the newest release.
+    With ``extra`` columns the row is chosen by a max over an ordered struct. Both reduce a hot series
+    on every input partition before the shuffle.
     """
     df = with_clean_keys(obs)
     if periods is not None:
         df = df.filter(F.col("period").isin(periods))
+    if not extra:
+        release = df.groupBy(*KEY, "file_modified").agg(F.max("value").alias("value"))
+        return release.groupBy(*KEY).agg(F.max_by("value", "file_modified").alias("value"),
+                                          F.max("file_modified").alias("file_modified"))
     best = F.max(F.struct(
         F.col("file_modified"), F.col("value").isNotNull().alias("has_value"), F.col("value"),
         *[F.col(c) for c in extra])).alias("best")

@@ -292,10 +292,10 @@ FROM observations GROUP BY ALL
 
 def observation_revisions(obs: DataFrame) -> DataFrame:
     """Every release that changed the value of a series, year and period from the release before it."""
+    # The release value: max skips nulls, so a non-null value wins and the largest is taken.
     rel = (with_clean_keys(obs)
            .groupBy("series_id", "year", "period", "file_modified")
-           .agg(F.max(F.struct(F.col("value").isNotNull().alias("has"), F.col("value").alias("v"))).alias("pick"))
-           .select("series_id", "year", "period", "file_modified", F.col("pick.v").alias("new_value")))
+           .agg(F.max("value").alias("new_value")))
     w = Window.partitionBy("series_id", "year", "period").orderBy("file_modified")
     lagged = rel.select("*", F.lag("new_value").over(w).alias("old_value"),
                         F.lag("file_modified").over(w).alias("prev_release"))
