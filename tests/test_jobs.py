@@ -265,3 +265,23 @@ def test_live_listing_and_headers_feed_the_plan(spark):
                                      MANIFEST_SCHEMA)
     plan = {r["name"]: (r["source_ms"], r["action"]) for r in M.plan_sync(pages, heads, manifest).collect()}
     assert plan == {"qd.a": (1_700_000_000_000, "skip"), "qd.b": (1_700_000_000_000, "add")}
+
+
+def test_resumed_sync_does_not_copy_undated_files_twice(spark):
+    from tidemark.plans import mirror as M
+    src, mirror, state = fresh(), fresh(), fresh()
+    pages, fetches, manifest = _sync_inputs(spark, src)
+    open(f"{src}/qd/qd.nobody", "wb").write(b"a\tb\n1\t2\n")
+    # the header of one file is missing, so its source time is unknown and the plan says update
+    fetches = fetches.withColumn("last_modified", F.when(F.col("url").endswith("qd.series"), None)
+                                 .otherwise(F.col("last_modified")))
+    manifest = manifest.unionByName(spark.createDataFrame(
+        [("/mirror/series/qd/qd.series", "/mirror/series/qd/", "qd.series", 1, 1)], MANIFEST_SCHEMA))
+    plan = M.sync_plan(pages, fetches, manifest)
+    first = plan.filter(F.col("name").isin("qd.series", "qd.txt"))
+    J.copy_files(first, mirror, state, "first", _local_fetch(src))
+    J.load_copied(first, mirror, state, "first", "raw_u", f"{state}/tables")
+    J.sync_mirror(spark, pages, fetches, manifest, mirror, state, namespace="raw_u",
+                  table_root=f"{state}/tables", fetch=_local_fetch(src))
+    writes = {r["name"]: r["n_writes"] for r in J.sync_writes(spark, state).collect()}
+    assert writes == {"qd.data.0.Current": 1, "qd.txt": 1, "qd.series": 1, "qd.nobody": 1}

@@ -190,9 +190,6 @@ def snapshot_population_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 # --- report tables and exports ---------------------------------------------------------------------------
 
-REPORT_NAMES = ("best_year", "population_stats", "series_with_population")
-
-
 def build_reports(obs: DataFrame, snapshots: DataFrame) -> dict[str, DataFrame]:
     """The three published reports over the given series rows and API responses."""
     lookup = pop.nation_lookup(snapshots)
@@ -351,7 +348,20 @@ def default_fetch(urls: DataFrame) -> DataFrame:
 
 
 def _done(ledger: DataFrame, stage: str) -> DataFrame:
-    return ledger.filter(F.col("stage") == stage).select("folder", "name", "source_ms").distinct()
+    return (ledger.filter(F.col("stage") == stage)
+                  .select(F.col("folder").alias("_f"), F.col("name").alias("_n"), F.col("source_ms").alias("_s"))
+                  .distinct())
+
+
+def _with_ledger(plan: DataFrame, done: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of plan rows with ledger entries of the same file and source time.
+
+    The source time may be unknown (null); an unknown time matches an unknown time, so an undated
+    file recorded as copied is not copied again.
+    """
+    cond = ((plan["folder"] == done["_f"]) & (plan["name"] == done["_n"])
+            & plan["source_ms"].eqNullSafe(done["_s"]))
+    return plan.join(done, cond, how)
 
 
 def copy_files(plan: DataFrame, mirror_root: str, state_dir: str, run_id: str,
@@ -361,8 +371,8 @@ def copy_files(plan: DataFrame, mirror_root: str, state_dir: str, run_id: str,
     Returns (folder, name, source_ms, copy_error) for the files attempted in this run.
     """
     spark = plan.sparkSession
-    todo = (plan.filter(F.col("action").isin("add", "update"))
-                .join(_done(read_ledger(spark, state_dir), "copied"), ["folder", "name", "source_ms"], "left_anti"))
+    todo = _with_ledger(plan.filter(F.col("action").isin("add", "update")),
+                        _done(read_ledger(spark, state_dir), "copied"), "left_anti")
     todo = todo.select("folder", "name", "source_ms", F.concat("folder_url", "name").alias("url"),
                        _join_path(mirror_root, F.concat("folder", "name")).alias("path"))
     bodies = fetch(todo.select("url").distinct())
@@ -385,9 +395,8 @@ def load_copied(plan: DataFrame, mirror_root: str, state_dir: str, run_id: str,
     """Load every copied, loadable add/update file of ``plan`` not yet loaded; record each success."""
     spark = plan.sparkSession
     ledger = read_ledger(spark, state_dir)
-    todo = (plan.filter(F.col("action").isin("add", "update") & loadable(F.col("code"), F.col("name")))
-                .join(_done(ledger, "copied"), ["folder", "name", "source_ms"], "left_semi")
-                .join(_done(ledger, "loaded"), ["folder", "name", "source_ms"], "left_anti"))
+    todo = plan.filter(F.col("action").isin("add", "update") & loadable(F.col("code"), F.col("name")))
+    todo = _with_ledger(_with_ledger(todo, _done(ledger, "copied"), "left_semi"), _done(ledger, "loaded"), "left_anti")
     items = todo.select("folder", "name", "source_ms").collect()
     ensure_namespace(spark, namespace)
     results = load_tables(spark, [(r["name"], f"{mirror_root.rstrip('/')}{r['folder']}{r['name']}",
