@@ -10,7 +10,7 @@ Each report is a DataFrame function; ``*_from_tables`` reads the raw tables from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clean import trim_strings
@@ -48,13 +48,17 @@ def best_year_quarters(obs: DataFrame) -> DataFrame:
 
 
 def best_year_ties(obs: DataFrame) -> DataFrame:
-    """Series whose largest yearly sum is reached in two or more years, one row per tied year."""
+    """Series whose largest yearly sum is reached in two or more years, one row per tied year.
+
+    Both windows run over the reduced yearly sums (one row per series and year) and share one
+    partitioning by series, so the plan has a single exchange after the aggregation.
+    """
+    per_series = Window.partitionBy("series_id")
     yearly = yearly_sums(obs).filter(F.col("yearly_sum").isNotNull())
-    top = yearly.groupBy("series_id").agg(F.max("yearly_sum").alias("top"))
-    tied = yearly.join(top, "series_id").filter(F.col("yearly_sum") == F.col("top"))
-    counts = tied.groupBy("series_id").agg(F.count("*").cast("int").alias("tie_count"))
-    return (tied.join(counts.filter("tie_count >= 2"), "series_id")
-                .select("series_id", "year", "yearly_sum", "tie_count"))
+    tied = (yearly.withColumn("top", F.max("yearly_sum").over(per_series))
+                  .filter(F.col("yearly_sum") == F.col("top"))
+                  .withColumn("tie_count", F.count("*").over(per_series).cast("int")))
+    return tied.filter(F.col("tie_count") >= 2).select("series_id", "year", "yearly_sum", "tie_count")
 
 
 def yearly_sum_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
