@@ -161,3 +161,31 @@ def test_reports_from_files_match_tables(spark, sf01, tmp_path):
     joined = got["series_with_population"].collect()
     assert Counter((r["year"], r["Population"] is not None) for r in joined) == Counter(
         (r["year"], 2013 <= r["year"] <= 2018) for r in rows.filter("series_id = 'QDS4100031001' AND period = 'Q01'").collect())
+
+
+def test_flatten_population_matches_python_json(spark, odd):
+    from collections import Counter
+
+    from tidemark.functions.jsondoc import classify_body
+    snaps = spark.read.parquet(f"{odd}/api_snapshots.parquet")
+
+    def as_int(v):
+        if isinstance(v, bool):
+            return None
+        if isinstance(v, int):
+            return v
+        if isinstance(v, str) and v.strip().lstrip("+-").isdigit():
+            return int(v.strip())
+        return None
+
+    want = Counter()
+    for r in snaps.collect():
+        if r["http_status"] != 200 or not classify_body(r["body"])[0]:
+            continue
+        data = json.loads(r["body"]).get("data") or []
+        for rec in data:
+            text = lambda k: None if rec.get(k) is None else (rec[k] if isinstance(rec[k], str) else json.dumps(rec[k]))
+            want[(r["snapshot_id"], text("Geo ID"), text("Geography"), as_int(rec.get("ID Year")),
+                  as_int(rec.get("Year")), as_int(rec.get("Population")), text("Geo Slug"))] += 1
+    got = Counter(tuple(r) for r in R.flatten_population(snaps).collect())
+    assert got == want
