@@ -128,6 +128,8 @@ def load_tables(spark: SparkSession, files: list[tuple[str, str, str]], table_ro
         except Exception as exc:
             return name, table, None, f"{name}; {type(exc).__name__}: {str(exc).splitlines()[0]}"
 
+    for namespace in sorted({table.rsplit(".", 1)[0] for _, _, table in files if "." in table}):
+        ensure_namespace(spark, namespace)  # once, before loads run side by side
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(one, files))
 
