@@ -17,7 +17,12 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     """Create a catalog namespace (database) if it is missing."""
     if not namespace:
         raise ValueError("a namespace name is required")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    try:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    except Exception as exc:
+        # another writer created it between the existence check and the create
+        if "ALREADY_EXISTS" not in str(exc):
+            raise
 
 
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str = "parquet") -> None:
