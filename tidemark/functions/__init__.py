@@ -1,0 +1 @@
+"""Column expressions: text cleaning, HTTP dates, URLs and paths, listing links, strict JSON checks."""

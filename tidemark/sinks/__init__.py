@@ -1,0 +1 @@
+"""Writers: Parquet folders, catalog tables, CSV exports and versioned tables."""
