@@ -107,3 +107,39 @@ def test_yearly_sums_do_not_depend_on_partitioning(spark, rows):
     assert one == many
     assert sorted(map(tuple, top_year(yearly_sums(df)).collect()), key=repr) == sorted(
         map(tuple, top_year(yearly_sums(df), method="window").collect()), key=repr)
+
+
+names = st.sampled_from(["qd.a", "qd.b", "qd.c", "qd.txt", "index.html", "QD.A"])
+times_ms = st.one_of(st.none(), st.sampled_from([1000, 2000, 3000]))
+
+
+@SETTINGS
+@given(source=st.dictionaries(names, times_ms, max_size=5), target=st.dictionaries(names, st.sampled_from([1000, 2000, 3000]), max_size=5))
+def test_sync_plan_matches_set_logic(spark, source, target):
+    from tidemark.plans import mirror as M
+    # Made-up listing, header times and mirror contents for the test.
+    html = "".join(f'<a href="/pub/qd/{n}">{n}</a>' for n in source)
+    pages = spark.createDataFrame([(1, "https://h/pub/qd/", dt.datetime(2024, 1, 1), 200, html)],
+                                  "page_id long, url string, fetched_at timestamp, http_status int, html string")
+    fetches = spark.createDataFrame(
+        [(i, f"https://h/pub/qd/{n}", "HEAD", dt.datetime(2024, 1, 1), 200,
+          None if ms is None else email.utils.formatdate(ms / 1000, usegmt=True), None, None, None)
+         for i, (n, ms) in enumerate(source.items())],
+        "fetch_id long, url string, method string, fetched_at timestamp, http_status int, last_modified string, "
+        "content_length long, body binary, error string")
+    manifest = spark.createDataFrame([(f"/mirror/series/qd/{n}", "/mirror/series/qd/", n, ms, 1) for n, ms in target.items()],
+                                     "path string, folder string, name string, modified_ms long, size_bytes long")
+    want = {}
+    # names are listed only when the anchor text starts with the folder code, in any case
+    listed = {n: ms for n, ms in source.items() if n.lower().startswith("qd")}
+    if listed:
+        for n, ms in listed.items():
+            if n not in target:
+                want[n] = "add"
+            else:
+                want[n] = "update" if ms is None or ms > target[n] else "skip"
+        for n in target:
+            if n not in listed and n != "index.html":
+                want[n] = "delete"
+    got = {r["name"]: r["action"] for r in M.plan_sync(pages, fetches, manifest).collect()}
+    assert got == want
