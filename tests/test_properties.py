@@ -143,3 +143,24 @@ def test_sync_plan_matches_set_logic(spark, source, target):
                 want[n] = "delete"
     got = {r["name"]: r["action"] for r in M.plan_sync(pages, fetches, manifest).collect()}
     assert got == want
+
+
+anchor_texts = st.sampled_from(["qd.a", "QD.B", "qd", "qd.sub/", "qd://x", "[Up]", "xqd.c", "qd.a"])
+anchors = st.tuples(st.sampled_from(["a", "A"]), st.sampled_from(["href", "HREF"]), st.sampled_from(['"', "'"]),
+                    st.booleans(), anchor_texts)
+
+
+@SETTINGS
+@given(parts=st.lists(anchors, max_size=8))
+def test_link_extraction_matches_python_regex(spark, parts):
+    import re
+
+    from tidemark.plans import mirror as M
+    # Made-up listing page for the test.
+    html = "".join(f'<{t} {h}={q}/p/{x}{q}{" class=k" if extra else ""}>{x}</{t}>' for t, h, q, extra, x in parts)
+    pages = spark.createDataFrame([(1, "https://h/pub/qd/", dt.datetime(2024, 1, 1), 200, html)],
+                                  "page_id long, url string, fetched_at timestamp, http_status int, html string")
+    found = re.findall(r'(?i)<a[^>]*href="[^"]*">(qd[^<]*)</a>', html)
+    want = {n for n in found if "://" not in n and not n.endswith("/") and n != ""}
+    got = {r["name"] for r in M.extract_links(pages).collect()}
+    assert got == want
