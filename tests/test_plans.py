@@ -45,3 +45,10 @@ def test_late_row_pass_runs_in_the_scan_stage(spark, sf01):
     scan = below.find("FileScan")
     assert scan != -1 and (first_exchange == -1 or scan < first_exchange)
     assert "Sort [" not in below[:scan]
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark, sf01):
+    text = plan(S.top_series_by_growth_from_tables(spark, sf01))
+    assert text.count("WindowGroupLimit") == 2
+    obs = spark.read.parquet(f"{sf01}/observations.parquet")
+    assert plan(R.best_year(obs, method="window")).count("WindowGroupLimit") == 2
