@@ -22,7 +22,7 @@ from tidemark.operators import population as pop
 from tidemark.operators.series import current_values, merge_current
 from tidemark.plans import mirror as M
 from tidemark.plans import reports as R
-from tidemark.session import scratch_dir
+from tidemark.session import ensure_importable, scratch_dir
 from tidemark.sinks.tables import ensure_namespace, read_csv, write_csv, write_parquet, write_table
 from tidemark.sinks.versioned import VersionedTable
 from tidemark.sources.files import read_clean_delimited_counted
@@ -157,31 +157,44 @@ def load_mirror_tables(spark: SparkSession, files: DataFrame, namespace: str = "
 
 # --- population snapshots ----------------------------------------------------------------------------------
 
+_SNAPSHOT_STATUS = "snapshot_id long, status string, reason string, record_count int"
+
+
+def _store_snapshots(batches):
+    """Write each valid body to its own file and emit one status row per snapshot."""
+    import pandas as pd
+    for pdf in batches:
+        out = []
+        for sid, path, body, reason, n in zip(pdf["snapshot_id"], pdf["path"], pdf["body"], pdf["reason"],
+                                              pdf["record_count"]):
+            if reason is None:
+                _, status, err = io.write_atomically(path, body.encode("utf-8"))
+                if status != "written":
+                    reason = "write_failed"
+            out.append((sid, "stored" if reason is None else "rejected", reason,
+                        None if reason is not None or pd.isna(n) else int(n)))
+        yield pd.DataFrame(out, columns=["snapshot_id", "status", "reason", "record_count"])
+
+
 def snapshot_population(snapshots: DataFrame, folder: str) -> DataFrame:
     """Store every valid API response as ``<folder>/<snapshot_id>.json``; reject the rest with a reason.
 
     Reasons, first that applies: ``http_status`` (not 200), ``empty``, ``invalid_json`` (not exactly one
-    JSON object). Each snapshot has its own file, so no snapshot overwrites another's.
+    JSON object). Each snapshot has its own file, so no snapshot overwrites another's. Validation runs
+    once per body, and the same task writes the file and reports its status.
     """
     checked = pop.with_body_check(snapshots.select("snapshot_id", "http_status", "body"))
     reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http_status")
                .when(F.col("reason") == "empty", "empty")
                .when(~F.col("valid"), "invalid_json"))
-    rows = checked.select("snapshot_id", "body", reason.alias("reason"))
-    good = rows.filter(F.col("reason").isNull()).select(
-        "snapshot_id", F.concat(F.lit(folder.rstrip("/") + "/"), F.col("snapshot_id").cast("string"),
-                                F.lit(".json")).alias("path"), F.encode("body", "UTF-8").alias("body"))
-    written = io.write_files(good.select("path", "body")).select("path", F.col("status").alias("_w"), "error")
-    stored = good.join(written, "path").select("snapshot_id", "_w", "error")
     records = pop.envelope_records("body")
-    n = F.when(records.isNotNull(), F.size(records))
-    out = (rows.join(stored, "snapshot_id", "left")
-               .select("snapshot_id",
-                       F.when(F.col("reason").isNull() & (F.col("_w") == "written"), "stored")
-                        .otherwise("rejected").alias("status"),
-                       F.coalesce("reason", F.when(F.col("_w") != "written", F.lit("write_failed"))).alias("reason"),
-                       F.when(F.col("reason").isNull(), n).cast("int").alias("record_count")))
-    return out
+    rows = checked.select(
+        "snapshot_id", F.concat(F.lit(folder.rstrip("/") + "/"), F.col("snapshot_id").cast("string"),
+                                F.lit(".json")).alias("path"),
+        "body", reason.alias("reason"),
+        F.when(reason.isNull() & records.isNotNull(), F.size(records)).cast("int").alias("record_count"))
+    ensure_importable()
+    return rows.mapInPandas(_store_snapshots, _SNAPSHOT_STATUS)
 
 
 def snapshot_population_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
