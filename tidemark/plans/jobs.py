@@ -52,20 +52,16 @@ def write_mirror_files(fetches: DataFrame, mirror_root: str) -> DataFrame:
     """Store each URL's latest fetched body at ``<root>/mirror/series/<code>/<name>``, atomically.
 
     Names that could escape their folder are not written and get status ``rejected``. One row per URL:
-    the mirror path, bytes written and status. Lazy; persist the result before acting on it twice.
+    the mirror path, bytes written and status, reported by the task that wrote the file. Lazy; persist
+    the result before acting on it twice.
     """
+    name = file_name("url")
     items = latest_bodies(fetches).select(
-        "url", F.concat(F.lit(MIRROR_BASE), folder_code(folder_url("url")), F.lit("/"), file_name("url")).alias("mirror_path"),
-        safe_name(file_name("url")).alias("safe"), "body")
-    todo = items.filter("safe").select("url", _join_path(mirror_root, F.col("mirror_path")).alias("path"), "body",
-                                       "mirror_path")
-    done = io.write_files(todo).select(F.col("path").alias("_full"), "bytes_written", "status")
-    written = (todo.select(F.col("path").alias("_full"), "url", "mirror_path").join(done, "_full")
-                   .select("url", F.col("mirror_path").alias("path"), "bytes_written", "status"))
-    rejected = items.filter(~F.col("safe")).select("url", F.col("mirror_path").alias("path"),
-                                                   F.lit(0).cast("long").alias("bytes_written"),
-                                                   F.lit("rejected").alias("status"))
-    return written.unionByName(rejected)
+        "url", F.concat(F.lit(MIRROR_BASE), folder_code(folder_url("url")), F.lit("/"), name).alias("mirror_path"),
+        "body", safe_name(name).alias("safe"))
+    items = items.withColumn("path", F.when(F.col("safe"), _join_path(mirror_root, F.col("mirror_path"))))
+    done = io.write_files(items, keep=("url", "mirror_path"))
+    return done.select("url", F.col("mirror_path").alias("path"), "bytes_written", "status")
 
 
 def write_mirror_files_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,7 +379,8 @@ def copy_files(plan: DataFrame, mirror_root: str, state_dir: str, run_id: str,
                fetch: Callable[[DataFrame], DataFrame] = default_fetch) -> DataFrame:
     """Fetch and write every add/update file of ``plan`` not yet copied; record each success.
 
-    Returns (folder, name, source_ms, copy_error) for the files attempted in this run.
+    Fetch results flow straight into the task that writes them and reports the status, so each
+    file is requested once. Returns (folder, name, source_ms, copy_error) for the files attempted.
     """
     spark = plan.sparkSession
     todo = _with_ledger(plan.filter(F.col("action").isin("add", "update")),
@@ -391,13 +388,10 @@ def copy_files(plan: DataFrame, mirror_root: str, state_dir: str, run_id: str,
     todo = todo.select("folder", "name", "source_ms", F.concat("folder_url", "name").alias("url"),
                        _join_path(mirror_root, F.concat("folder", "name")).alias("path"))
     bodies = fetch(todo.select("url").distinct())
-    items = todo.join(bodies, "url", "left")
-    fetched = items.filter(F.col("error").isNull() & F.col("body").isNotNull())
-    written = io.write_files(fetched.select("path", "body")).select("path", "status", F.col("error").alias("werr"))
-    status = (items.join(written, "path", "left")
-                   .select("folder", "name", "source_ms",
-                           F.coalesce(F.col("error"), F.col("werr"),
-                                      F.when(F.col("status").isNull(), F.lit("no body"))).alias("err")))
+    items = todo.join(bodies, "url", "left").withColumn(
+        "error", F.when(F.col("body").isNull() & F.col("error").isNull(), F.lit("no body")).otherwise(F.col("error")))
+    written = io.write_files(items, keep=("folder", "name", "source_ms"))
+    status = written.select("folder", "name", "source_ms", F.when(F.col("status") != "written", F.col("error")).alias("err"))
     persisted = persist_status(status, f"{state_dir.rstrip('/')}/runs/{run_id}/copies")
     attempted = persisted.withColumn("copy_error", F.when(F.col("err").isNotNull(), F.concat(
         F.col("name"), F.lit("; "), F.col("err")))).drop("err")
