@@ -142,7 +142,7 @@ def _compare_blocks(percent: int):
         for block in _whole_groups(batches, "block"):
             if block.num_rows < 2:
                 continue
-            ids, group, side, band = (np.array(block[c]) for c in ("doc_id", "group", "side", "band"))
+            ids, group, side, band = (block[c].to_numpy().copy() for c in ("doc_id", "group", "side", "band"))
             sketch = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint16).reshape(len(ids), SIZE)
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["shingles"].combine_chunks()]
             # side 0 meets side 1; side 2 marks a block that is compared with itself
