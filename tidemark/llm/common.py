@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import scratch_dir
@@ -53,13 +53,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def only_documents(docs: DataFrame, keep: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``keep`` (doc_id, n_rows), one row per doc_id.
+def without(docs: DataFrame, decided: DataFrame, **keys: F.Column) -> DataFrame:
+    """The rows of ``docs`` that ``decided`` keeps, one row where kept rows share their keys; columns unchanged.
 
-    ``n_rows`` says how many rows of ``docs`` share the id; only ids with more than one pass through a
-    de-duplication. Columns and their order stay as they are.
+    ``decided`` has one row per row of ``docs``: a boolean ``kept`` and a column for each of ``keys``, which say how
+    to compute the same key from ``docs``. Keys compare null-safely. Only the keys to drop and those that occur more
+    than once are joined with the documents: they are the smaller part.
     """
-    ids = keep.select(F.col("doc_id").alias("keep_doc_id"), "n_rows")
-    single = docs.join(ids.where("n_rows = 1"), F.col("doc_id") == F.col("keep_doc_id"), "left_semi")
-    several = docs.join(ids.where("n_rows > 1"), F.col("doc_id") == F.col("keep_doc_id"), "left_semi")
-    return single.unionByName(several.dropDuplicates(["doc_id"]))
+    counts = decided.groupBy(*keys).agg(F.sum(F.col("kept").cast("bigint")).alias("n_kept"), F.count("*").alias("n"))
+    counts = stored(counts.where("n_kept < n or n_kept > 1"), "keys")
+    named = {f"__key_{k}": column for k, column in keys.items()}
+    tagged = docs.withColumns(named)
+
+    def joined(rows: DataFrame, some: DataFrame, how: str) -> DataFrame:
+        on = [rows[f"__key_{k}"].eqNullSafe(some[k]) for k in keys]
+        return rows.join(some, on, how)
+
+    single = joined(tagged, counts, "left_anti")
+    several = joined(tagged, counts.where("n_kept > 0"), "left_semi").dropDuplicates(list(named))
+    return single.unionByName(several).drop(*named)
+
+
+def sample_rows(rows: DataFrame, key: str, n: int, per: str | None = None) -> DataFrame:
+    """``n`` rows chosen by the hash of ``key``, alike on every run; with ``per``, up to ``n`` for each of its values."""
+    order = F.xxhash64(F.col(key), F.lit(17))
+    if per is None:
+        return rows.orderBy(order, key).limit(n)
+    ranked = rows.withColumn("__rank", F.row_number().over(Window.partitionBy(per).orderBy(order, key)))
+    return ranked.where(F.col("__rank") <= n).drop("__rank")

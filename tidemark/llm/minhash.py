@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as T
-from tidemark.llm.common import connected_components, only_documents, stored
+from tidemark.llm.common import connected_components, stored, without
 from tidemark.session import ensure_importable
 
 WORDS = 5
@@ -248,9 +248,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Of rows that repeat a doc_id one stays; rows with a null doc_id all stay.
     """
-    found = near_duplicates(docs, percent)
-    keep = found.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n_rows"))
-    return only_documents(docs, keep).unionByName(docs.where("doc_id is null"))
+    found = stored(near_duplicates(docs, percent), "near-duplicates").where("doc_id is not null")
+    return without(docs, found, doc_id=F.col("doc_id"))
 
 
 def near_duplicates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

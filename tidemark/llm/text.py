@@ -49,7 +49,8 @@ def byte_values(lower_ascii: bool) -> np.ndarray:
     return values
 
 
-def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES,
+                most_rows: int = 4096) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) for runs of rows of a string column; null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -63,7 +64,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
     first = 0
     while first < n:
         end = int(np.searchsorted(offsets, offsets[first] + slice_bytes, side="right")) - 1
-        end = min(max(end, first + 1), n)
+        end = min(max(end, first + 1), first + most_rows, n)
         yield first, end, raw[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
 
