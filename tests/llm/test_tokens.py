@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm import packing, tokencount, tokens
 
-TEXTS = ["", " \n", "One two  THREE's\tfour five", "a<|endoftext|>b it's 12 345 ́x \x1c\x1d y", "Σίσυφος ΣΑΣ İx", "word " * 6000, "x" * 9000,
+TEXTS = ["", " \n", "One two  THREE's\tfour five", "a<|endoftext|>b it's 12 345 ́x \x1c\x1d y", "Σίσυφος ΣΑΣ İx", "a\u00a0b\u2003c\x85d\u3000e\u200bf\u1680g\u2028h", "word " * 6000, "x" * 9000,
          "École été, naïve!! ### ça\r\nva?", None, "One two  THREE's\tfour"]
 
 

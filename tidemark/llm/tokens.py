@@ -15,8 +15,10 @@ from itertools import chain, islice
 import numpy as np
 import regex
 
-#: Words between ASCII white space; any other white space stays inside a word and is left to the tokenizer.
+#: Words between ASCII white space, for texts with ``SEPARATORS``.
 WORD = re.compile(r"[^ \t-\r]+")
+#: Control characters that Python takes for white space and the tokenizer does not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Words of printable Latin-1, whose lower case and letters are alike in every Unicode version; the tokenizer sees their
 #: parts, and all other words as they are.
 PLAIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u00ff]+")
@@ -94,7 +96,7 @@ class WordEncoder:
     def _words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._known.numbers) > REMEMBERED:
             self._forget()
-        words = [WORD.findall(t) for t in texts]
+        words = [WORD.findall(t) if any(s in t for s in SEPARATORS) else t.split() for t in texts]
         ends = np.cumsum([0] + [len(w) for w in words])
         known = self._known.numbers
         before = len(known)
