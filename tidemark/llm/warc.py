@@ -152,7 +152,8 @@ def archive_pages(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
     page_id, payload_bytes, payload_digest, record_type and refers_to (page_id of the response a revisit refers to)."""
     write_archives(pages, path, least_revisit_bytes)
     page_id = F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"page-id: (-?\d+)", 1)
-    found = stored(captures(read_records(pages.sparkSession, path, with_payload=False)).select(
+    records = stored(read_records(pages.sparkSession, path, with_payload=False), "records")  # archives are read once
+    found = stored(captures(records).select(
         "record_id", F.when(page_id != "", page_id).cast("bigint").alias("page_id"),
         F.col("response.payload_bytes").alias("payload_bytes"), F.col("response.digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("refers_to_record")), "captures")
