@@ -180,10 +180,8 @@ def _sync_inputs(spark, src_root):
 
 
 def _local_fetch(src_root):
-    def fetch(urls):
-        local = urls.select("url", F.regexp_replace("url", "^https://h/pub/", f"file://{src_root}/").alias("_u"))
-        got = J.default_fetch(local.select(F.col("_u").alias("url"))).withColumnRenamed("url", "_u")
-        return local.join(got, "_u").drop("_u")
+    def fetch(items):
+        return J.default_fetch(items.withColumn("url", F.regexp_replace("url", "^https://h/pub/", f"file://{src_root}/")))
     return fetch
 
 
@@ -285,3 +283,47 @@ def test_resumed_sync_does_not_copy_undated_files_twice(spark):
                   table_root=f"{state}/tables", fetch=_local_fetch(src))
     writes = {r["name"]: r["n_writes"] for r in J.sync_writes(spark, state).collect()}
     assert writes == {"qd.data.0.Current": 1, "qd.txt": 1, "qd.series": 1, "qd.nobody": 1}
+
+
+def test_later_syncs_copy_what_their_plan_says(spark):
+    src, mirror, state = fresh(), fresh(), fresh()
+    pages, fetches, manifest = _sync_inputs(spark, src)
+    open(f"{src}/qd/qd.nobody", "wb").write(b"a\tb\n1\t2\n")
+    undated = fetches.withColumn("last_modified", F.lit(None).cast("string"))
+    sync = lambda **how: J.sync_mirror(spark, pages, undated, manifest, mirror, state, namespace="raw_v",
+                                       table_root=f"{state}/tables", fetch=_local_fetch(src), **how)
+    sync()
+    # an undated file changed at the source, and a copied one vanished from the mirror
+    open(f"{src}/qd/qd.txt", "wb").write(b"changed")
+    os.rename(f"{mirror}/mirror/series/qd/qd.series", f"{mirror}/elsewhere")
+    assert {r["outcome"] for r in sync().collect()} == {"ok"}
+    assert open(f"{mirror}/mirror/series/qd/qd.txt", "rb").read() == b"changed"
+    assert os.path.exists(f"{mirror}/mirror/series/qd/qd.series")
+    present = spark.createDataFrame([("/mirror/series/qd/qd.txt", "/mirror/series/qd/", "qd.txt", 4_000_000_000_000, 1)], MANIFEST_SCHEMA)
+    forced = J.sync_mirror(spark, pages, fetches, present, mirror, state, namespace="raw_v", table_root=f"{state}/tables",
+                           fetch=_local_fetch(src), force=True)
+    assert {r["name"]: r["action"] for r in forced.collect()}["qd.txt"] == "update"
+
+
+def test_bodies_stay_in_the_task_that_fetched_them(spark):
+    items = spark.createDataFrame([("file:///nowhere", "/a", "f", "n", 1)], "url string, path string, folder string, name string, source_ms bigint")
+    plan = J.default_fetch(items)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("MapInPandas")]
+    assert "Exchange" not in above and "Join" not in above
+
+
+def test_typing_leaves_codes_and_wide_numbers_alone(spark):
+    folder = fresh()
+    with open(f"{folder}/odd-name.data", "w") as file:
+        file.write("code\twide\tvalue\n1D\t123456789012345678901\t1.5\n2F\t1\t-2e3\n")
+    (name, table, rows, error), = J.load_tables(spark, [("odd-name.data", f"{folder}/odd-name.data", f"raw_w.{J.table_of('odd-name.data')}")], f"{folder}/t")
+    assert (rows, error) == (2, None)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [("1D", "123456789012345678901", 1.5), ("2F", "1", -2000.0)]
+    with open(f"{folder}/equal.data", "w") as file:
+        file.write("value\tvalue\n1\t2\n")
+    assert "equal column names" in J.load_tables(spark, [("equal.data", f"{folder}/equal.data", "raw_w.equal_data")], f"{folder}/t")[0][3]
+
+
+def test_deep_nesting_is_malformed():
+    from tidemark.functions.jsondoc import classify_body
+    assert classify_body('{"a":' + "[" * 200_000) == (False, "malformed")

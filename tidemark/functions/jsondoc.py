@@ -51,7 +51,7 @@ def classify_body(body: str | None) -> tuple[bool, str | None]:
     text = body.strip(_JSON_WS)
     try:
         value, end = _DECODER.raw_decode(text)
-    except ValueError:
+    except (ValueError, RecursionError):  # nesting beyond what a parser follows is no usable document
         return False, "malformed"
     if end != len(text):
         return False, "trailing_data" if isinstance(value, dict) else "malformed"

@@ -8,6 +8,8 @@ act on the result as often as they like without repeating a write or delete.
 
 from __future__ import annotations
 
+import logging
+import re
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -130,6 +132,11 @@ def load_tables(spark: SparkSession, files: list[tuple[str, str, str]], table_ro
         return list(pool.map(one, files))
 
 
+def table_of(file_name: str) -> str:
+    """Table name of a file: dots, hyphens and all else that a table name cannot hold become underscores."""
+    return re.sub(r"\W", "_", file_name, flags=re.ASCII)
+
+
 def loadable(code: Column, name: Column) -> Column:
     """Whether a mirrored file is loaded as a table: every file except the dataset's ``<code>.txt``."""
     return name != F.concat(code, F.lit(".txt"))
@@ -140,7 +147,7 @@ def load_mirror_tables(spark: SparkSession, files: DataFrame, namespace: str = "
     """Load mirrored files ``(code, name, path)`` into ``<namespace>.<name with . as _>``, skipping
     each dataset's ``<code>.txt`` description. One row per loaded file with its data-row count."""
     picked = files.filter(loadable(F.col("code"), F.col("name")))
-    items = [(r["name"], r["path"], f"{namespace}.{r['name'].replace('.', '_')}")
+    items = [(r["name"], r["path"], f"{namespace}.{table_of(r['name'])}")
              for r in picked.select("name", "path").distinct().collect()]
     ensure_namespace(spark, namespace)
     results = load_tables(spark, items, table_root)
@@ -332,11 +339,17 @@ class SyncFailed(RuntimeError):
 LEDGER_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType()), T.StructField("name", T.StringType()),
     T.StructField("source_ms", T.LongType()), T.StructField("stage", T.StringType()),
-    T.StructField("run_id", T.StringType())])
+    T.StructField("run_id", T.StringType()), T.StructField("cycle", T.LongType())])
+
+#: Requests a source server gets at a time, unless the caller brings a fetch function of its own.
+REQUESTS = 5
 
 
 def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Record of completed copies and loads, kept across runs (and stops) under ``state_dir``."""
+    """Record of completed copies and loads, kept across runs (and stops) under ``state_dir``.
+
+    Entries belong to a cycle: the runs up to and with the next one that succeeds.
+    """
     path = f"{state_dir.rstrip('/')}/ledger"
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
@@ -346,20 +359,32 @@ def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
         raise
 
 
-def _record(df: DataFrame, state_dir: str, stage: str, run_id: str) -> None:
-    rows = df.select("folder", "name", "source_ms", F.lit(stage).alias("stage"), F.lit(run_id).alias("run_id"))
+def open_cycle(ledger: DataFrame) -> int:
+    """The cycle that no run has completed yet; only its entries say what need not be repeated."""
+    last = ledger.filter(F.col("stage") == "completed").agg(F.max("cycle")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def _record(df: DataFrame, state_dir: str, stage: str, run_id: str, cycle: int) -> None:
+    rows = df.select("folder", "name", "source_ms", F.lit(stage).alias("stage"), F.lit(run_id).alias("run_id"),
+                     F.lit(cycle).cast("long").alias("cycle"))
     rows.write.mode("append").parquet(f"{state_dir.rstrip('/')}/ledger")
 
 
-def default_fetch(urls: DataFrame) -> DataFrame:
-    """Fetch source files over HTTP(S) or any ``urllib`` scheme; (url, body, error)."""
-    got = io.fetch_urls(urls)
+def default_fetch(items: DataFrame) -> DataFrame:
+    """Fetch the ``url`` of each item over HTTP(S) or any ``urllib`` scheme, ``REQUESTS`` at a time.
+
+    Returns the items with their ``body`` and ``error``. Any other fetch function must do the same: bodies then go
+    from the request to the write inside one task.
+    """
+    keep = tuple(c for c in items.columns if c != "url")
+    got = io.fetch_urls(items, parallelism=REQUESTS, keep=keep)
     err = F.when(F.col("error").isNotNull(), F.col("error")).when(F.col("body").isNull(), F.lit("no body"))
-    return got.select("url", "body", err.alias("error"))
+    return got.select("url", *keep, "body", err.alias("error"))
 
 
 def _done(ledger: DataFrame, stage: str) -> DataFrame:
-    return (ledger.filter(F.col("stage") == stage)
+    return (ledger.filter((F.col("stage") == stage) & (F.coalesce("cycle", F.lit(0)) == open_cycle(ledger)))
                   .select(F.col("folder").alias("_f"), F.col("name").alias("_n"), F.col("source_ms").alias("_s"))
                   .distinct())
 
@@ -383,19 +408,16 @@ def copy_files(plan: DataFrame, mirror_root: str, state_dir: str, run_id: str,
     file is requested once. Returns (folder, name, source_ms, copy_error) for the files attempted.
     """
     spark = plan.sparkSession
-    todo = _with_ledger(plan.filter(F.col("action").isin("add", "update")),
-                        _done(read_ledger(spark, state_dir), "copied"), "left_anti")
+    ledger = read_ledger(spark, state_dir)
+    todo = _with_ledger(plan.filter(F.col("action").isin("add", "update")), _done(ledger, "copied"), "left_anti")
     todo = todo.select("folder", "name", "source_ms", F.concat("folder_url", "name").alias("url"),
                        _join_path(mirror_root, F.concat("folder", "name")).alias("path"))
-    bodies = fetch(todo.select("url").distinct())
-    items = todo.join(bodies, "url", "left").withColumn(
-        "error", F.when(F.col("body").isNull() & F.col("error").isNull(), F.lit("no body")).otherwise(F.col("error")))
-    written = io.write_files(items, keep=("folder", "name", "source_ms"))
+    written = io.write_files(fetch(todo), keep=("folder", "name", "source_ms"))
     status = written.select("folder", "name", "source_ms", F.when(F.col("status") != "written", F.col("error")).alias("err"))
     persisted = persist_status(status, f"{state_dir.rstrip('/')}/runs/{run_id}/copies")
     attempted = persisted.withColumn("copy_error", F.when(F.col("err").isNotNull(), F.concat(
         F.col("name"), F.lit("; "), F.col("err")))).drop("err")
-    _record(attempted.filter(F.col("copy_error").isNull()), state_dir, "copied", run_id)
+    _record(attempted.filter(F.col("copy_error").isNull()), state_dir, "copied", run_id, open_cycle(ledger))
     return attempted
 
 
@@ -409,11 +431,11 @@ def load_copied(plan: DataFrame, mirror_root: str, state_dir: str, run_id: str,
     items = todo.select("folder", "name", "source_ms").collect()
     ensure_namespace(spark, namespace)
     results = load_tables(spark, [(r["name"], f"{mirror_root.rstrip('/')}{r['folder']}{r['name']}",
-                                   f"{namespace}.{r['name'].replace('.', '_')}") for r in items], table_root)
+                                   f"{namespace}.{table_of(r['name'])}") for r in items], table_root)
     rows = [(r["folder"], r["name"], r["source_ms"], err) for r, (_, _, _, err) in zip(items, results)]
     status = spark.createDataFrame(rows, "folder string, name string, source_ms bigint, load_error string")
     status = persist_status(status, f"{state_dir.rstrip('/')}/runs/{run_id}/loads")
-    _record(status.filter(F.col("load_error").isNull()), state_dir, "loaded", run_id)
+    _record(status.filter(F.col("load_error").isNull()), state_dir, "loaded", run_id, open_cycle(ledger))
     return status
 
 
@@ -431,18 +453,22 @@ def rebuild_indexes(spark: SparkSession, folders: DataFrame, mirror_root: str) -
 
 def sync_mirror(spark: SparkSession, pages: DataFrame, fetches: DataFrame, manifest: DataFrame, mirror_root: str,
                 state_dir: str, namespace: str = "raw", table_root: str | None = None,
-                fetch: Callable[[DataFrame], DataFrame] = default_fetch, allow_empty_source: bool = False) -> DataFrame:
+                fetch: Callable[[DataFrame], DataFrame] = default_fetch, allow_empty_source: bool = False, force: bool = False) -> DataFrame:
     """Make each mirror folder match its source listing; returns one row per planned (folder, name).
 
     Order: plan (materialised), copy new and changed files, load each copied file as a table (except
     ``<code>.txt``), then - only if every copy and load succeeded - delete stale files, and finally
     rebuild each folder's index. Copies and loads already recorded in the ledger under ``state_dir``
-    (from an earlier run that stopped) are not repeated. When anything failed, every file still
+    (from an earlier run that stopped or failed) are not repeated; a run that succeeds closes them, and later
+    runs copy whatever their plan says. ``force`` copies unchanged files too. When anything failed, every file still
     finishes, deletes are skipped, and :class:`SyncFailed` is raised once with all messages joined.
     """
     run_id = uuid.uuid4().hex
     state = state_dir.rstrip("/")
-    plan = persist_status(M.sync_plan(pages, fetches, manifest), f"{state}/runs/{run_id}/plan")
+    plan = M.sync_plan(pages, fetches, manifest)
+    if force:
+        plan = plan.withColumn("action", F.when(F.col("action") == "skip", "update").otherwise(F.col("action")))
+    plan = persist_status(plan, f"{state}/runs/{run_id}/plan")
     if not allow_empty_source and plan.filter(F.col("action") != "delete").limit(1).count() == 0:
         raise ValueError("the source listing is empty; refusing to sync (pass allow_empty_source=True)")
     copies = copy_files(plan, mirror_root, state, run_id, fetch)
@@ -459,7 +485,8 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, fetches: DataFrame, manif
             "folder", "name", F.when(F.col("status") == "failed", F.concat("name", F.lit("; "), "error")).alias("delete_error"))
         failures += [r[0] for r in deleted.filter(F.col("delete_error").isNotNull()).select("delete_error").collect()]
     folders = plan.select("folder").distinct()
-    persist_status(rebuild_indexes(spark, folders, mirror_root), f"{state}/runs/{run_id}/indexes")
+    indexes = persist_status(rebuild_indexes(spark, folders, mirror_root), f"{state}/runs/{run_id}/indexes")
+    failures += [f"{r['path']}; {r['error']}" for r in indexes.filter("status <> 'written'").select("path", "error").collect()]
     outcome = F.coalesce("copy_error", "load_error", "delete_error", F.lit("ok"))
     report = (plan.join(copies.select("folder", "name", "copy_error", F.lit(True).alias("written_now")),
                         ["folder", "name"], "left")
@@ -470,6 +497,8 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, fetches: DataFrame, manif
     report = persist_status(report, f"{state}/runs/{run_id}/report")
     if failures:
         raise SyncFailed("Failed to import files: " + ", ".join(sorted(failures)), report)
+    _record(spark.createDataFrame([(None, None, None)], "folder string, name string, source_ms bigint"), state, "completed",
+            run_id, open_cycle(read_ledger(spark, state)))
     return report
 
 
@@ -492,6 +521,7 @@ def run_in_order(spark: SparkSession, steps: list[tuple[str, Callable[[], object
             step()
             out.append((name, "succeeded"))
         except Exception:
+            logging.getLogger(__name__).exception("step %s failed", name)
             failed = True
             out.append((name, "failed"))
     return spark.createDataFrame(out, "step string, status string")

@@ -113,7 +113,7 @@ def latest_success(fetches: DataFrame, method: str | None = None) -> DataFrame:
     ok = fetches.filter(F.col("http_status") == 200)
     if method:
         ok = ok.filter(F.col("method") == method)
-    pick = F.max_by(F.struct("fetch_id", "fetched_at", "last_modified", "body"),
+    pick = F.max_by(F.struct("fetch_id", "fetched_at", "last_modified"),
                     F.struct("fetched_at", "fetch_id")).alias("f")
     return ok.groupBy("url").agg(pick).select("url", "f.*")
 

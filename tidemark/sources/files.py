@@ -11,6 +11,8 @@ from tidemark.functions.clean import normalize_headers
 # A field that holds only white space counts as empty.
 _BLANK = r"^[ \t]*$"
 _INTEGER = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+#: Digits with at most one point and an exponent; unlike a cast, no trailing type letter as in codes like ``1D``.
+_NUMBER = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
 _INT_MAX = 2**31 - 1
 
 
@@ -22,7 +24,7 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     """Type string columns by their contents in one distributed pass.
 
     A column whose every non-blank value is an integer becomes ``int`` (``bigint`` when a value does
-    not fit), one whose every non-blank value is a number becomes ``double``; blank fields of such
+    not fit, and it stays a string when a value does not fit that either), one whose every non-blank value is a number becomes ``double``; blank fields of such
     columns become null. Any other column stays a string with its values exactly as read.
     """
     return infer_and_count(df)[0]
@@ -37,13 +39,17 @@ def infer_and_count(df: DataFrame) -> tuple[DataFrame, int]:
         nonblank = v.isNotNull() & ~v.rlike(_BLANK)
         stats += [F.count(F.when(nonblank, 1)).alias(f"n{i}"),
                   F.count(F.when(nonblank & v.rlike(_INTEGER), 1)).alias(f"i{i}"),
-                  F.count(F.when(nonblank & _strip(v).try_cast("double").isNotNull(), 1)).alias(f"d{i}"),
+                  F.count(F.when(nonblank & v.rlike(_NUMBER), 1)).alias(f"d{i}"),
+                  F.count(F.when(nonblank & v.rlike(_INTEGER) & _strip(v).try_cast("bigint").isNotNull(), 1)).alias(f"b{i}"),
                   F.max(F.when(nonblank & v.rlike(_INTEGER), F.abs(_strip(v).try_cast("decimal(38,0)")))).alias(f"m{i}")]
     row = df.agg(*stats).collect()[0]
     out = []
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`")
         n, ints, nums, biggest = row[f"n{i}"], row[f"i{i}"], row[f"d{i}"], row[f"m{i}"]
+        if n and ints == n and row[f"b{i}"] < n:
+            out.append(v.alias(c))
+            continue
         if n and ints == n:
             kind = "int" if biggest is not None and biggest <= _INT_MAX else "bigint"
         elif n and nums == n:
@@ -73,6 +79,22 @@ def read_delimited(spark: SparkSession, path: str | list[str], sep: str = "\t",
     return infer_column_types(reader.csv(path)) if typed else reader.csv(path)
 
 
+def refuse_equal_headers(spark: SparkSession, df: DataFrame, path: str | list[str], sep: str = "\t") -> None:
+    """Raise when two columns of a file have the same header.
+
+    The reader tells equal headers apart by appending each column's position, which hides them from later checks. Only
+    a file whose columns look like that has its header line read again.
+    """
+    numbered = [c[:-len(str(i))] for i, c in enumerate(df.columns) if c.endswith(str(i)) and c != str(i)]
+    if len(numbered) == len(set(n.lower() for n in numbered)):
+        return
+    first = spark.read.text(path).first()
+    names = [n.strip().lower() for n in first[0].split(sep)] if first else []
+    equal = sorted({n for n in names if n and names.count(n) > 1})
+    if equal:
+        raise ValueError(f"equal column names in the header: {', '.join(equal)}")
+
+
 def read_clean_delimited(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """:func:`read_delimited` with header names cleaned; raises when two names clean to the same."""
     return normalize_headers(read_delimited(spark, path, **options))
@@ -81,7 +103,9 @@ def read_clean_delimited(spark: SparkSession, path: str | list[str], **options)
 def read_clean_delimited_counted(spark: SparkSession, path: str | list[str], sep: str = "\t",
                                  encoding: str = "ISO-8859-1") -> tuple[DataFrame, int]:
     """Clean-header, content-typed rows of delimited files and their row count, from one typing pass."""
-    raw = normalize_headers(read_delimited(spark, path, sep=sep, schema=None, encoding=encoding, typed=False))
+    raw = read_delimited(spark, path, sep=sep, schema=None, encoding=encoding, typed=False)
+    refuse_equal_headers(spark, raw, path, sep)
+    raw = normalize_headers(raw)
     return infer_and_count(raw)
 
 
