@@ -102,3 +102,13 @@ def test_decode_and_headers_brute_force(spark, sf01):
 def test_header_cleaning_rules():
     assert clean_header_name(" unit-code name ") == "unit_code_name"
     assert clean_header_name(clean_header_name(" a-b c ")) == clean_header_name(" a-b c ")
+
+
+def test_mirror_drift(spark, sf001, matches_sql):
+    matches_sql(M.mirror_drift_from_tables(spark, sf001), M.MIRROR_DRIFT_SQL, sf001)
+    kind = "path string, modified_ms bigint, size_bytes bigint"
+    recorded = spark.createDataFrame([("/a", 1, 1), ("/b", 5, 1), ("/B", 1, 0), ("/c", 1, 1)], kind)
+    found = spark.createDataFrame([("/a", 1, 1), ("/b", 4, 1), ("/c", 1, 2), ("/d", 1, 1)], kind)
+    assert {r["path"]: r["drift"] for r in M.mirror_drift(recorded, found).collect()} == {
+        "/b": "changed", "/B": "missing", "/c": "changed", "/d": "unrecorded"}
+    assert M.mirror_drift(recorded, recorded).count() == 0

@@ -189,6 +189,31 @@ def plan_sync(pages: DataFrame, fetches: DataFrame, manifest: DataFrame) -> Data
     return sync_plan(pages, fetches, manifest).select("code", "name", "source_ms", "target_ms", "action")
 
 
+def mirror_drift(manifest: DataFrame, scan: DataFrame) -> DataFrame:
+    """Files that something other than the sync changed, added or removed, by size and modification time.
+
+    ``manifest`` records the files as the sync left them, ``scan`` those found later; paths match exactly.
+    """
+    recorded = manifest.select("path", F.col("modified_ms").alias("recorded_ms"), F.col("size_bytes").alias("recorded_bytes"), F.lit(True).alias("_rec"))
+    found = scan.select("path", F.col("modified_ms").alias("found_ms"), F.col("size_bytes").alias("found_bytes"), F.lit(True).alias("_found"))
+    same = F.col("recorded_ms").eqNullSafe(F.col("found_ms")) & F.col("recorded_bytes").eqNullSafe(F.col("found_bytes"))
+    drift = F.when(F.col("_rec").isNull(), "unrecorded").when(F.col("_found").isNull(), "missing").when(~same, "changed")
+    return (recorded.join(found, "path", "full").withColumn("drift", drift).filter(F.col("drift").isNotNull())
+                    .select("path", "drift", "recorded_ms", "found_ms", "recorded_bytes", "found_bytes"))
+
+
+def mirror_drift_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mirror_drift(read_table(spark, tables_dir, "mirror_manifest"), read_table(spark, tables_dir, "mirror_scan"))
+
+
+MIRROR_DRIFT_SQL = """
+SELECT path, CASE WHEN m.path IS NULL THEN 'unrecorded' WHEN s.path IS NULL THEN 'missing' ELSE 'changed' END AS drift,
+       m.modified_ms AS recorded_ms, s.modified_ms AS found_ms, m.size_bytes AS recorded_bytes, s.size_bytes AS found_bytes
+FROM mirror_manifest m FULL JOIN mirror_scan s USING (path)
+WHERE m.path IS NULL OR s.path IS NULL OR m.modified_ms IS DISTINCT FROM s.modified_ms OR m.size_bytes IS DISTINCT FROM s.size_bytes
+"""
+
+
 def stale_files(pages: DataFrame, manifest: DataFrame) -> DataFrame:
     """Mirror files whose names no longer appear at the source; never ``index.html``.
 
