@@ -7,7 +7,9 @@ leaves it touches and the one before them, and updates the sums on their way to
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,33 +47,32 @@ def add_up(counts: list[int]) -> list[int]:
     return sums
 
 
-def edit(text: str, lengths: list[int], sums: list[int], start: int, removed: int, inserted: str, count) -> tuple[str, list[int], list[int], int]:
-    """Apply one edit. Returns the new text, leaf lengths and sums, and how many characters were encoded again.
+def touch(text: str, lengths: list[int], start: int, removed: int, inserted: str) -> tuple[str, int, int, list[str]]:
+    """Apply one edit to a text with leaves of these lengths; ``start`` and ``removed`` are cut to the text.
 
-    ``start`` and ``removed`` are cut to the text. ``count`` gives the token counts of a list of strings."""
+    Returns the new text, the first leaf touched, the one after the last, and the leaves that take their place."""
     start = min(max(start, 0), len(text))
     stop = min(start + max(removed, 0), len(text))
-    ends, total = [], 0
-    for n in lengths:
-        total += n
-        ends.append(total)
+    ends = list(accumulate(lengths))
     # the leaf before the edit is context: without its closing white space it would join what follows
-    first = max(0, next((k for k, end in enumerate(ends) if end > start), len(ends) - 1) - 1)
-    last = next((k for k, end in enumerate(ends) if end > stop), len(ends) - 1)
-    begin, end = ends[first] - lengths[first], ends[last]
-    leaves = cut(text[begin:start] + inserted + text[stop:end])
-    fresh = [int(n) for n in count(leaves)]
-    text = text[:start] + inserted + text[stop:]
+    first = max(0, min(bisect_right(ends, start), len(ends) - 1) - 1)
+    last = min(bisect_right(ends, stop), len(ends) - 1)
+    leaves = cut(text[ends[first] - lengths[first]:start] + inserted + text[stop:ends[last]])
+    return text[:start] + inserted + text[stop:], first, last + 1, leaves
+
+
+def update(lengths: list[int], sums: list[int], first: int, end: int, leaves: list[str], counts: list[int]) -> tuple[list[int], list[int]]:
+    """Lengths and sums after ``leaves`` with these token counts took the place of the leaves from ``first`` to ``end``."""
     own = (len(sums) + 1) // 2 - 1
-    if len(leaves) == last - first + 1:  # same shape: only the paths to the root change
-        for k, n in enumerate(fresh, own + first):
+    if len(leaves) == end - first:  # same shape: only the paths to the root change
+        for k, n in enumerate(counts, own + first):
             gain = n - sums[k]
             while gain and k >= 0:
                 sums[k] += gain
                 k = (k - 1) // 2 if k else -1
     else:
-        sums = add_up(sums[own:own + first] + fresh + sums[own + last + 1:own + len(lengths)])
-    return text, lengths[:first] + [len(x) for x in leaves] + lengths[last + 1:], sums, sum(map(len, leaves))
+        sums = add_up(sums[own:own + first] + counts + sums[own + end:own + len(lengths)])
+    return lengths[:first] + [len(x) for x in leaves] + lengths[end:], sums
 
 
 def token_trees(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -115,16 +116,26 @@ def recount(edited: DataFrame, tokenizer: str | None = None) -> DataFrame:
         for batch in batches:
             for first, end, _, _ in text_slices(batch.column(1)):
                 part = batch.slice(first, end - first)
-                found = []
-                for text, tree, edits in zip(*(part.column(k).to_pylist() for k in (1, 2, 3))):
-                    lengths, sums, before, encoded = tree["lengths"], tree["sums"], tree["sums"][0], 0
-                    for change in edits or []:
-                        text, lengths, sums, n = edit(text, lengths, sums, change["start"] or 0, change["removed"] or 0, change["inserted"] or "", count)
-                        encoded += n
-                    found.append((before, sums[0], encoded, text, {"lengths": lengths, "sums": sums}))
-                columns = list(zip(*found))
-                yield pa.record_batch([part.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string()),
-                                       pa.array(columns[4], part.column(2).type)], ["doc_id", "tokens_before", "tokens", "encoded", "text", "tree"])
+                texts, trees, edits = (part.column(k).to_pylist() for k in (1, 2, 3))
+                lengths, sums = [t["lengths"] for t in trees], [t["sums"] for t in trees]
+                before, encoded = [own[0] for own in sums], [0] * len(texts)
+                # the first edits of all these texts together, then the second ones: few calls with many leaves
+                for turn in range(max(len(own or []) for own in edits)):
+                    touched = []
+                    for i, own in enumerate(edits):
+                        if own and turn < len(own):
+                            change = own[turn]
+                            texts[i], *leaves = touch(texts[i], lengths[i], change["start"] or 0, change["removed"] or 0, change["inserted"] or "")
+                            touched.append((i, *leaves))
+                    counts, at = count([leaf for *_, leaves in touched for leaf in leaves]).tolist(), 0
+                    for i, first_leaf, end_leaf, leaves in touched:
+                        lengths[i], sums[i] = update(lengths[i], sums[i], first_leaf, end_leaf, leaves, counts[at:at + len(leaves)])
+                        encoded[i] += sum(map(len, leaves))
+                        at += len(leaves)
+                after = [{"lengths": a, "sums": b} for a, b in zip(lengths, sums)]
+                yield pa.record_batch([part.column(0), *(pa.array(c, pa.int64()) for c in (before, [own[0] for own in sums], encoded)),
+                                       pa.array(texts, pa.string()), pa.array(after, part.column(2).type)],
+                                      ["doc_id", "tokens_before", "tokens", "encoded", "text", "tree"])
 
     return edited.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.col("tree").cast(TREE).alias("tree"),
                          F.col("edits").cast(EDITS).alias("edits")).mapInArrow(
