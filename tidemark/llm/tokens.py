@@ -40,17 +40,28 @@ class _Numbers(dict):
         return number
 
 
+def _appended(held: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``held`` with ``more`` after its first ``used`` items; its room at least doubles when it runs out."""
+    if used + len(more) > len(held):
+        held = np.concatenate([held[:used], np.zeros(max(used, len(more)), held.dtype)])
+    held[used:used + len(more)] = more
+    return held
+
+
 class _Table:
-    """Ids of numbered words, end to end."""
+    """Ids of numbered words, end to end. The arrays have room to spare at their ends."""
 
     def __init__(self) -> None:
         self.numbers = _Numbers()
+        self.n_words = self.n_ids = 0
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def add(self, lengths: np.ndarray, ids: np.ndarray) -> None:
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+        self.starts = _appended(self.starts, self.n_words, self.n_ids + np.cumsum(lengths) - lengths)
+        self.lengths = _appended(self.lengths, self.n_words, lengths)
+        self.ids = _appended(self.ids, self.n_ids, ids)
+        self.n_words += len(lengths)
+        self.n_ids += len(ids)
 
     def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of these words in a row, and where each word's ids begin (one more at the end)."""
