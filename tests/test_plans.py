@@ -34,6 +34,7 @@ def test_current_values_use_hash_aggregation(spark, sf01):
     text = plan(current_values(obs))
     assert "SortAggregate" not in text
     assert "partial_max" in text and "partial_max_by" in text
+    assert len(re.findall(r"\bExchange ", text)) == 1  # one shuffle serves both aggregations
 
 
 def test_late_row_pass_runs_in_the_scan_stage(spark, sf01):

@@ -53,14 +53,16 @@ def current_values(obs: DataFrame, periods: list[str] | None = None,
 
     Without ``extra`` columns this is two hash aggregations with primitive buffers: the largest value of
     each release (``max`` skips nulls, so a non-null value wins), then the value of the newest release.
-    With ``extra`` columns the row is chosen by a max over an ordered struct. Both reduce a hot series
-    on every input partition before the shuffle.
+    Few rows share a release, so the rows are dealt by their key once and both aggregations run there; a hot
+    series is spread over its years and periods. With ``extra`` columns the row is chosen by a max over an
+    ordered struct, which reduces rows on every input partition before the shuffle.
     """
     df = with_clean_keys(obs)
     if periods is not None:
         df = df.filter(F.col("period").isin(periods))
     if not extra:
-        release = df.groupBy(*KEY, "file_modified").agg(F.max("value").alias("value"))
+        dealt = df.select(*KEY, "file_modified", "value").repartition(*KEY)
+        release = dealt.groupBy(*KEY, "file_modified").agg(F.max("value").alias("value"))
         return release.groupBy(*KEY).agg(F.max_by("value", "file_modified").alias("value"),
                                           F.max("file_modified").alias("file_modified"))
     best = F.max(F.struct(
