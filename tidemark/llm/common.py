@@ -81,3 +81,12 @@ def sample_rows(rows: DataFrame, key: str, n: int, per: str | None = None) -> Da
         return rows.orderBy(order, key).limit(n)
     ranked = rows.withColumn("__rank", F.row_number().over(Window.partitionBy(per).orderBy(order, key)))
     return ranked.where(F.col("__rank") <= n).drop("__rank")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, n: int) -> DataFrame:
+    """Texts (doc_id, text, label) of ``n`` labelled documents, chosen by the hash of doc_id from ``labels`` (doc_id, label).
+
+    Only ids and labels are shuffled; the chosen ones, ``n`` rows, are broadcast to the texts."""
+    known = labels.where("label in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = stored(sample_rows(known, "doc_id", n), "labels")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import fold, sample_rows, stored
+from tidemark.llm.common import fold, labelled_texts, sample_rows, stored
 from tidemark.llm.text import SPACES, byte_values, mix, run_hashes, text_slices
 from tidemark.session import ensure_importable
 
@@ -125,7 +125,7 @@ def learn_and_score(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out
     """Learn from ``labels`` (doc_id, quality) outside the held-out fold and score all documents:
     doc_id, held_out, score, predicted."""
     known = labels.where(fold("doc_id", folds) != held_out).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    weights = fit_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    weights = fit_quality(labelled_texts(docs, known, SAMPLE))
     return score_quality(docs, weights, F.coalesce(fold("doc_id", folds) == held_out, F.lit(False)).alias("held_out"))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import fold, sample_rows, stored
+from tidemark.llm.common import fold, labelled_texts, sample_rows, stored
 from tidemark.llm.text import text_slices
 from tidemark.session import ensure_importable
 
@@ -208,7 +208,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *extra: F.Column) -> D
 def learn_and_score(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
     """Learn from ``labels`` (doc_id, toxic) outside fold 0 and score all documents: doc_id, held_out, score, predicted."""
     known = labels.where(fold("doc_id", folds) != 0).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    model = fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = fit_toxicity(labelled_texts(docs, known, SAMPLE))
     return score_toxicity(docs, model, F.coalesce(fold("doc_id", folds) == 0, F.lit(False)).alias("held_out")).select(
         "doc_id", "held_out", "score", "predicted", "passage")
 
