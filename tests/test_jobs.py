@@ -15,6 +15,7 @@ from tidemark.operators import files as io
 from tidemark.plans import jobs as J
 from tidemark.plans import reports as R
 from tidemark.plans import series as S
+from tidemark.sinks.tables import read_tables
 from tidemark.sinks.versioned import VersionedTable
 
 OBS_SCHEMA = ("series_id string, year int, period string, value double, footnote_codes string, "
@@ -324,6 +325,36 @@ def test_typing_leaves_codes_and_wide_numbers_alone(spark):
     assert "equal column names" in J.load_tables(spark, [("equal.data", f"{folder}/equal.data", "raw_w.equal_data")], f"{folder}/t")[0][3]
 
 
+def test_many_files_load_in_a_few_jobs(spark):
+    folder = fresh()
+    files = []
+    for i in range(12):
+        path = f"{folder}/part {i}%.data"
+        with open(path, "w") as file:
+            file.write("id\tvalue\n" + "".join(f"{i}\t{k}.5\n" for k in range(i)))
+        files.append((f"part{i}", path, f"raw_m.part{i}"))
+    with open(f"{folder}/empty", "w"):
+        pass
+    files += [("empty", f"{folder}/empty", "raw_m.empty"), ("gone", f"{folder}/gone", "raw_m.gone")]
+    before = _jobs_so_far(spark)
+    got = J.load_tables(spark, files, f"{folder}/tables", parallelism=1)
+    assert _jobs_so_far(spark) - before <= 10
+    assert [(n, rows) for n, _, rows, _ in got] == [(f"part{i}", i) for i in range(12)] + [("empty", None), ("gone", None)]
+    assert all("missing or empty" in error for *_, error in got[12:])
+    for i in range(12):
+        assert sorted(tuple(r) for r in spark.table(f"raw_m.part{i}").collect()) == [(i, k + 0.5) for k in range(i)]
+    together = read_tables(spark, "raw_m", [f"part{i}" for i in range(1, 12)], {"id": "int", "value": "double"})
+    assert sorted(tuple(r) for r in together.collect()) == [(i, k + 0.5) for i in range(12) for k in range(i)]
+    assert J.load_tables(spark, files[3:4], f"{folder}/tables")[0][2] == 3  # replaces the table
+    assert spark.table("raw_m.part3").count() == 3
+
+
+def _jobs_so_far(spark) -> int:
+    """Number that Spark gave to its latest job, plus one."""
+    spark.range(1).count()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) + 1
+
+
 def test_deep_nesting_is_malformed():
     from tidemark.functions.jsondoc import classify_body
     assert classify_body('{"a":' + "[" * 200_000) == (False, "malformed")

@@ -11,8 +11,10 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,9 @@ from tidemark.operators.series import current_values, merge_current
 from tidemark.plans import mirror as M
 from tidemark.plans import reports as R
 from tidemark.session import ensure_importable, scratch_dir
-from tidemark.sinks.tables import ensure_namespace, read_csv, write_csv, write_parquet, write_table
+from tidemark.sinks.tables import ensure_namespace, namespace_location, read_csv, write_csv, write_parquet, write_table
 from tidemark.sinks.versioned import VersionedTable
-from tidemark.sources.files import read_clean_delimited_counted
+from tidemark.sources.files import clean_names, content_stats, content_types, quoted, read_headers, read_strings, typed_columns
 from tidemark.sources.tables import API_SNAPSHOTS, FILE_FETCHES, OBSERVATIONS, read_table
 
 
@@ -93,43 +95,91 @@ def list_mirror_folder(folders: DataFrame, mirror_root: str) -> DataFrame:
 
 # --- tables from files -----------------------------------------------------------------------------------
 
-def ingest_delimited(spark: SparkSession, path: str, table: str, table_path: str | None = None) -> DataFrame:
+def ingest_delimited(spark: SparkSession, path: str, table: str, table_root: str | None = None) -> DataFrame:
     """Load one tab-separated file (header row) into ``table`` with clean column names and inferred types.
 
     Values are kept as read. Colliding header names raise before anything is written. Returns the
     table as read back.
     """
-    return ingest_delimited_counted(spark, path, table, table_path)[0]
+    (_, _, _, error), = load_tables(spark, [(path, path, table)], table_root)
+    if error:
+        raise ValueError(error)
+    return spark.table(table)
 
 
-def ingest_delimited_counted(spark: SparkSession, path: str, table: str,
-                             table_path: str | None = None) -> tuple[DataFrame, int]:
-    """:func:`ingest_delimited` plus the file's data-row count, taken in the typing pass."""
-    df, rows = read_clean_delimited_counted(spark, path)
-    write_table(df, table, path=table_path)
-    return spark.table(table), rows
+def _store_path(path: str) -> str:
+    """A path without its scheme and host, which scans report and callers may leave out."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)", "", path)
 
 
 def load_tables(spark: SparkSession, files: list[tuple[str, str, str]], table_root: str | None = None,
                 parallelism: int = 8) -> list[tuple[str, str, int | None, str | None]]:
     """Load each ``(file_name, path, table)`` as its own table; returns (name, table, rows, error).
 
-    Every load is a distributed Spark job; a few run at once so that small files do not leave the
-    cluster idle. Only the file names pass through the driver.
+    The number of Spark jobs depends on how many different headers and column types the files have, not on how many
+    files there are: one job reads all headers, one per header types its files by their contents, and one per schema
+    writes its files, each to its own folder. Tables are external, in a new folder under ``table_root`` (by default the
+    namespace's location), and replace tables of the same names once all rows are written. File names and one row of
+    counts a file pass through the driver.
     """
-    def one(item):
-        name, path, table = item
+    for namespace in sorted({table.rsplit(".", 1)[0] for _, _, table in files if "." in table}):
+        ensure_namespace(spark, namespace)
+    if not files:
+        return []
+    root = (table_root or namespace_location(spark, files[0][2].rsplit(".", 1)[0])).rstrip("/") + f"/load-{uuid.uuid4().hex[:12]}"
+    number = F.xxhash64("_metadata.file_path")
+    headers, errors, shapes = defaultdict(list), {}, {}
+    for found, header in read_headers(spark, sorted({path for _, path, _ in files})).items():
+        path = _store_path(unquote(found))
         try:
-            loc = f"{table_root.rstrip('/')}/{table}" if table_root else None
-            rows = ingest_delimited_counted(spark, path, table, loc)[1]
-            return name, table, rows, None
-        except Exception as exc:
-            return name, table, None, f"{name}; {type(exc).__name__}: {str(exc).splitlines()[0]}"
+            headers[tuple(clean_names(header))].append(path)
+        except ValueError as exc:
+            errors[path] = f"{type(exc).__name__}: {exc}"
+    given = {_store_path(path): path for _, path, _ in files}
+
+    def measure(names: tuple[str, ...]) -> None:
+        rows = read_strings(spark, [given[p] for p in headers[names]], list(names))
+        stats = rows.groupBy(F.col("_metadata.file_path").alias("__file"), number.alias("__number")).agg(*content_stats(list(names)))
+        shapes.update({p: (names, ("string",) * len(names), 0, 0) for p in headers[names]})  # files without rows
+        shapes.update({_store_path(unquote(r["__file"])): (names, tuple(content_types(r, list(names))), r["__number"], r["rows"])
+                       for r in stats.collect()})
+
+    def write(shape: tuple[tuple[str, ...], tuple[str, ...]]) -> None:
+        names, types = shape
+        rows = read_strings(spark, [given[p] for p in schemas[shape]], list(names))
+        rows.select(*typed_columns(list(names), list(types)), number.alias("__number")).write.partitionBy("__number").parquet(
+            f"{root}/{order[shape]}")
+
+    def attempt(step: Callable, groups: dict) -> None:
+        def one(group):
+            try:
+                step(group)
+            except Exception as exc:
+                errors.update({p: f"{type(exc).__name__}: {str(exc).splitlines()[0]}" for p in groups[group]})
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(one, groups))
+
+    attempt(measure, headers)
+    schemas = defaultdict(list)
+    for path, (names, types, _, _) in shapes.items():
+        schemas[names, types].append(path)
+    order = {shape: i for i, shape in enumerate(schemas)}
+    attempt(write, schemas)
+
+    def register(file: tuple[str, str, str]) -> tuple[str, str, int | None, str | None]:
+        name, path, table = file
+        path = _store_path(path)
+        error = errors.get(path) or (None if path in shapes else "missing or empty file")
+        if error:
+            return name, table, None, f"{name}; {error}"
+        names, types, at, rows = shapes[path]
+        columns = ", ".join(f"{quoted(c)} {kind}" for c, kind in zip(names, types))
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{root}/{order[names, types]}/__number={at}'")
+        return name, table, rows, None
 
-    for namespace in sorted({table.rsplit(".", 1)[0] for _, _, table in files if "." in table}):
-        ensure_namespace(spark, namespace)  # once, before loads run side by side
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(one, files))
+        return list(pool.map(register, files))
 
 
 def table_of(file_name: str) -> str:

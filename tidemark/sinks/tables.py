@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -34,7 +37,8 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str
         spark.catalog.createTable(name, schema=schema, source=fmt)
 
 
-def _namespace_location(spark: SparkSession, namespace: str) -> str:
+def namespace_location(spark: SparkSession, namespace: str) -> str:
+    """Folder that holds the managed tables of a namespace."""
     rows = spark.sql(f"DESCRIBE NAMESPACE EXTENDED `{namespace}`").collect()
     return next(r[1] for r in rows if r[0].lower() == "location").rstrip("/")
 
@@ -60,10 +64,29 @@ def write_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None
         if "LOCATION_ALREADY_EXISTS" not in str(exc):
             raise
         table = name.rsplit(".", 1)[-1]
-        fresh = f"{_namespace_location(spark, namespace)}/{table}-{uuid.uuid4().hex[:12]}"
+        fresh = f"{namespace_location(spark, namespace)}/{table}-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").format(fmt).option("path", fresh).saveAsTable(name)
 
 
+def read_tables(spark: SparkSession, namespace: str, tables: list[str], columns: dict[str, str]) -> DataFrame:
+    """Rows of many Parquet tables of a namespace as one DataFrame of ``columns`` (name and type).
+
+    Tables of equal schema are read in one scan, so that small tables share tasks. A value that is not of its column's
+    type is null. Tables without any row may have no folder and are left out.
+    """
+    wanted = {t.lower() for t in tables}
+    shapes = defaultdict(list)
+    for row in spark.sql(f"SHOW TABLE EXTENDED IN `{namespace}` LIKE '*'").collect():
+        if row["tableName"].lower() in wanted:
+            about, schema = row["information"].split("\nSchema: ", 1)
+            shapes[schema].append(re.search(r"^Location: (.*)$", about, re.M)[1])
+    out = spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in columns.items()))
+    for folders in shapes.values():
+        found = spark.read.option("recursiveFileLookup", True).parquet(*folders)
+        out = out.unionByName(found.select(*[F.col(f"`{c}`").try_cast(t).alias(c) for c, t in columns.items()]))
+    return out
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header row and no index column, replacing ``path``.
 
