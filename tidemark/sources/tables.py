@@ -12,6 +12,7 @@ LISTING_PAGES = "listing_pages"
 FILE_FETCHES = "file_fetches"
 MIRROR_MANIFEST = "mirror_manifest"
 API_SNAPSHOTS = "api_snapshots"
+SOURCE_FILES = "source_files"
 
 
 def table_path(tables_dir: str, name: str) -> str:
