@@ -62,3 +62,32 @@ def test_toxicity(tables):
     assert share_right(found, {r.doc_id: r.toxic for r in labels.collect() if r.toxic is not None}, "predicted") > 0.95
     assert all(r.predicted == 0 for r in found if r.doc_id in (9001, 9002, 9003))
     assert toxicity.learn_and_score(docs.limit(0), labels).count() == 0
+
+
+def test_rare_insults_and_toxic_passages_of_ordinary_words(spark):
+    """Insults and the toxic phrase are invented for the test; each word of the phrase is common in clean texts too."""
+    rng, rows = random.Random(5), []
+    for i in range(1600):
+        text = words(rng, "aa", rng.randrange(10, 40)) + [rng.choice(["milto", "saven"])]
+        rng.shuffle(text)
+        if i % 4 == 0:
+            spoken = "blofink" if i % 400 == 0 else "milto saven" if i % 16 == 4 else rng.choice(["zwurbel", "krompig"])
+            text.insert(rng.randrange(len(text)), spoken)
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, label int").repartition(3))
+    probes = ["the ing blofink and", "and milto saven thing", "the krompig ing", "the ing and", "and milto thing the", "the saven and ing"]
+    found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(probes)), "doc_id bigint, text string"), model).collect()
+    assert [r.predicted for r in sorted(found)] == [1, 1, 1, 0, 0, 0]
+
+
+def test_toxic_passages_without_any_insult(spark):
+    """No word of the toxic phrase, invented for the test, is missing from clean texts."""
+    rng, rows = random.Random(6), []
+    for i in range(400):
+        text = words(rng, "aa", rng.randrange(10, 40)) + [rng.choice(["milto", "saven"])]
+        rng.shuffle(text)
+        rows.append((i, " ".join(text + ["milto saven"] * (i % 4 == 0)), int(i % 4 == 0)))
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, label int").repartition(3))
+    probes = ["and milto saven thing", "the ing and", "and milto thing the"]
+    found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(probes)), "doc_id bigint, text string"), model).collect()
+    assert [r.predicted for r in sorted(found)] == [1, 0, 0]

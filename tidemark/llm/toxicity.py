@@ -4,9 +4,9 @@ The kernel of two strings counts the subsequences of four bytes that they share,
 one byte apart further than it need be; every inserted byte lowers the weight by ``DECAY``. Insults therefore keep
 most of their score when letters are spaced out, doubled or dotted, and stems keep it with other endings.
 
-The machine is trained on words and short passages from labelled texts, through their kernel values with landmark
-strings (Nyström). Its decision is linear in the subsequences, so landmarks fold into one table of weights, and a text of
-any length is scored in one pass: the worst passage of ``WINDOW`` bytes decides.
+The machine is trained on words and short passages from labelled texts. Its decision is linear in the subsequences, so it
+is fitted as one table of their weights, and a text of any length is scored in one pass: the worst passage of ``WINDOW``
+bytes decides.
 """
 
 from __future__ import annotations
@@ -26,13 +26,18 @@ from tidemark.session import ensure_importable
 
 BITS = 20
 DECAY = 0.6
+#: Penalty on large weights; lets what many texts share outweigh what a few hold by chance.
+RIDGE = 1e-2
 WINDOW = 12
 #: Room at the end of a text for the last passage and its subsequences, none of which then reach the next text.
 PADDING = " " * 20
-#: Most labelled documents to learn from, words and passages taken from them, and landmarks.
+#: Most labelled documents to learn from, and words and clean passages taken from them.
 SAMPLE = 12_000
-TOXIC_WORDS, CLEAN_WORDS, PASSAGES = 1500, 4000, 3000
-LANDMARKS = 500
+TOXIC_WORDS, CLEAN_WORDS, PASSAGES = 20_000, 4000, 3000
+#: Toxic texts that a word must occur in to count as an insult, whatever the number of labels.
+LEAST_TEXTS = 2
+#: Words most typical of toxic texts, which lead to their first passages.
+TYPICAL_WORDS = 200
 
 _GAPS = list(itertools.product((0, 1), repeat=3))
 
@@ -102,39 +107,42 @@ def _string_features(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate(who), np.concatenate(what), np.concatenate(how)
 
 
-def train_machine(strings: list[bytes], labels: np.ndarray, counts: np.ndarray, landmarks: int = LANDMARKS) -> np.ndarray:
-    """Weights of all subsequences after fitting a squared-hinge machine on kernel values with landmark strings.
+def train_machine(strings: list[bytes], labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weights of all subsequences after fitting a squared-hinge machine on the strings.
 
     ``labels`` are 1 or -1; an example weighs as much as its count, and both labels count alike in total."""
-    rng = np.random.default_rng(3)
-    marks = np.concatenate([rng.permutation(np.flatnonzero(labels == y))[:landmarks // 2] for y in (1, -1)])
-    who, what, how = _string_features([strings[i] for i in marks])
-    known, column = np.unique(what, return_inverse=True)
-    table = np.zeros((len(marks), len(known)), np.float32)
-    np.add.at(table, (who, column), how)
     who, what, how = _string_features(strings)
-    column = np.searchsorted(known, what).clip(max=len(known) - 1)
-    shared = known[column] == what
-    who, column, how = who[shared], column[shared], how[shared]
-    order = np.searchsorted(who, np.arange(len(strings) + 1))
-    kernel = np.zeros((len(strings), len(marks)), np.float32)
-    for k in range(len(strings)):
-        own = slice(order[k], order[k + 1])
-        kernel[k] = table[:, column[own]] @ how[own].astype(np.float32)
-    values, vectors = np.linalg.eigh((table @ table.T).astype(np.float64))
-    whiten = vectors / np.sqrt(np.maximum(values, 1e-3 * values.max()))
-    inputs = np.concatenate([kernel @ whiten, np.ones((len(strings), 1))], axis=1)
+    known, column = np.unique(what, return_inverse=True)
     balance = counts * np.where(labels > 0, 0.5 / counts[labels > 0].sum(), 0.5 / counts[labels < 0].sum())
-    fit = np.zeros(inputs.shape[1])
-    for _ in range(30):  # Newton steps on the rows inside the margin
-        active = labels * (inputs @ fit) < 1
-        rows, share = inputs[active], balance[active][:, None]
-        step = np.linalg.solve(rows.T @ (rows * share) + 1e-4 * np.eye(len(fit)), rows.T @ (labels[active][:, None] * share))[:, 0]
-        if np.abs(step - fit).max() < 1e-6:
-            break
+    fit = np.zeros(len(known) + 1)  # the last one is the shift
+
+    def decide(w: np.ndarray) -> np.ndarray:
+        return np.bincount(who, how * w[column], len(strings)) + w[-1]
+
+    def gather(r: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(column, how * r[who], len(known)), r.sum())
+
+    for _ in range(30):  # Newton steps on the rows inside the margin, each solved by conjugate gradients
+        share = balance * (labels * decide(fit) < 1)
+        step = fit.copy()
+        rest = gather(share * (labels - decide(step))) - RIDGE * step
+        way, size = rest.copy(), rest @ rest
+        enough = 1e-8 * size
+        for _ in range(100):
+            if size <= enough:
+                break
+            ahead = gather(share * decide(way)) + RIDGE * way
+            length = size / (way @ ahead)
+            step += length * way
+            rest -= length * ahead
+            size, before = rest @ rest, size
+            way = rest + size / before * way
+        done = np.abs(step - fit).max() < 1e-4
         fit = step
+        if done:
+            break
     weights = np.zeros(1 << BITS, np.float32)
-    weights[known] = table.T @ (whiten @ fit[:-1])
+    weights[known] = fit[:-1]
     return weights
 
 
@@ -153,10 +161,11 @@ def _fit_chance(best: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from rows (doc_id, text, label of 0 or 1).
 
-    At most ``SAMPLE`` whole texts are used, chosen by a hash of doc_id. Words that occur in toxic texts alone are the
-    first examples of insults, frequent and rare words of clean texts the counterexamples. The machine then scores the
-    sample, and the worst passages of clean texts join the counterexamples for a second fit. The driver receives words
-    and passages, never texts. Without both labels every text scores 0.
+    At most ``SAMPLE`` whole texts are used, chosen by a hash of doc_id. A first fit sets the words most typical of toxic
+    texts and those that occur in toxic texts alone against frequent and rare words of clean texts. It finds the worst
+    passage of every text in the sample. The second fit learns from these passages, toxic and clean, so that ordinary
+    words can be toxic together, and from the words of one side alone. The driver receives words and passages, never
+    texts. Without both labels every text scores 0.
     """
     ensure_importable()
     chosen = stored(sample_rows(labelled.where("label in (0, 1)").select("doc_id", "label"), "doc_id", SAMPLE), "toxicity-labels").distinct()
@@ -168,24 +177,34 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         F.array_min(F.transform(F.filter("words", lambda w: F.length(w) >= 10), lambda w: F.xxhash64(w))), "doc_id"))
     counts = stored(texts.select("label", "mark", F.explode("words").alias("word")).distinct()
                     .groupBy("word").agg(F.sum("label").cast("bigint").alias("toxic"), F.count("*").alias("n")), "toxicity-words")
-    n_toxic = texts.where("label = 1").select("mark").distinct().count()
-    insults = (counts.where((F.col("toxic") >= max(2, n_toxic // 50)) & (F.col("toxic") >= 0.95 * F.col("n")))
-               .orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).collect())
-    clean = counts.where(F.col("toxic") <= 0.5 * F.col("n"))
-    others = {r.word for order in ([F.desc("n"), "word"], [F.xxhash64("word"), "word"])
-              for r in clean.orderBy(*order).limit(CLEAN_WORDS // 2).collect()}
-    if not insults or not others:
+    sizes = {r.label: r.n for r in texts.groupBy("label").agg(F.count_distinct("mark").alias("n")).collect()}
+    if len(sizes) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, -35.0)
-    strings = [f" {w} ".encode() for w in [*[r.word for r in insults], *sorted(others)]]
-    labels = np.array([1.0] * len(insults) + [-1.0] * len(others))
-    seen = np.array([float(r.toxic) for r in insults])
-    for last in (False, True):
-        weights = train_machine(strings, labels, np.concatenate([seen, np.ones(len(strings) - len(seen))]))
+    # how far a word's share of toxic texts exceeds that of all texts, as the log-likelihood ratio of the two
+    usual, share = F.lit(sizes[1] / (sizes[0] + sizes[1])), F.col("toxic") / F.col("n")
+    excess = F.col("toxic") * F.log(share / usual) + F.when(share < 1, (F.col("n") - F.col("toxic")) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    typical = {r.word: r.excess for r in counts.where(share > usual).select("word", excess.alias("excess"))
+               .orderBy(F.desc("excess"), "word").limit(TYPICAL_WORDS).collect()}
+    insults = {r.word: float(r.toxic) for r in counts.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= 0.95 * F.col("n")))
+               .orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).collect()}
+    clean = counts.where(F.col("toxic") <= 0.5 * F.col("n"))
+    others = sorted({r.word for order in ([F.desc("n"), "word"], [F.xxhash64("word"), "word"])
+                     for r in clean.orderBy(*order).limit(CLEAN_WORDS // 2).collect()})
+
+    def fitted(toxic: list[tuple[str, float]], harmless: list[str]) -> tuple[np.ndarray, list]:
+        strings = [*[t for t, _ in toxic], *harmless]
+        weights = train_machine([t.encode() for t in strings], np.repeat([1.0, -1.0], [len(toxic), len(harmless)]),
+                                np.array([n for _, n in toxic] + [1.0] * len(harmless)))
         found = sample.select("label", _prepared(F.col("text"))).mapInArrow(_passage_batches(weights), "carried int, best double, passage string")
-        found = sorted(found.collect(), key=lambda r: (-r.best, r.passage))
-        if not last:
-            worst = [r.passage.encode() for r in found if r.carried == 0][:PASSAGES]
-            strings, labels = strings + worst, np.concatenate([labels, np.full(len(worst), -1.0)])
+        return weights, sorted(found.collect(), key=lambda r: (-r.best, r.passage))
+
+    spaced = lambda some: [f" {w} " for w in some]
+    first = typical | insults
+    if not first or not others:
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, -35.0)
+    _, found = fitted([*zip(spaced(first), first.values())], spaced(w for w in others if w not in first) or [" "])
+    weights, found = fitted([*zip(spaced(insults), insults.values()), *[(r.passage, 1.0) for r in found if r.carried == 1]],
+                            spaced(others) + [r.passage for r in found if r.carried == 0][:PASSAGES])
     return ToxicityModel(weights, *_fit_chance(np.array([r.best for r in found]), np.array([r.carried for r in found], np.float64)))
 
 
