@@ -46,3 +46,9 @@ def test_odd_rows(spark):
     kept = mixing.sample_to_weights(docs, share=1.0, temper=1.0)
     assert kept.columns == docs.columns and kept.count() == 5
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_targets_set_the_budget(spark):
+    docs = corpus(spark, {("big", "en"): 3000, ("small", "en"): 500})
+    got = mixing.mix(docs, share=None, temper=1.0, targets={"source": {"big": 0.75, "small": 0.25}}).collect()
+    assert all(r.probability == pytest.approx(1.0 if r.source == "small" else 0.5, rel=0.01) for r in got)

@@ -35,17 +35,19 @@ def _facts(topic: F.Column | None) -> dict[str, F.Column]:
             "mix_tokens": token_count(text), "mix_draw": F.pmod(F.xxhash64("doc_id", text, F.lit(29)), F.lit(1 << 30)) / float(1 << 30)}
 
 
-def rake(cells: DataFrame, share: float = 0.5, temper: float = 0.7, targets: dict[str, dict[str, float]] | None = None,
+def rake(cells: DataFrame, share: float | None = 0.5, temper: float = 0.7, targets: dict[str, dict[str, float]] | None = None,
          sweeps: int = SWEEPS) -> DataFrame:
     """Wanted tokens and keeping probability of each cell (mix_source, mix_lang, mix_topic, mix_tokens).
 
-    The result is to hold ``share`` of all tokens. ``targets`` gives the weight of each value for 'source', 'lang' or
+    The result is to hold ``share`` of all tokens; if None, as many as ``targets`` allow before a value runs short, and
+    all where there are no targets, so that only values above their weight lose documents. ``targets`` gives the weight of each value for 'source', 'lang' or
     'topic'; values it leaves out get none. Without a target, weights follow the value's own tokens to the power
     ``temper``, which lifts small sources. No cell can give more than it has: what it lacks is spread by later sweeps.
     """
-    total = F.sum("mix_tokens").over(Window.partitionBy())
+    everything = Window.partitionBy()
+    budget = F.sum("mix_tokens").over(everything) * F.lit(1.0 if share is None else float(share))
     # one row per combination of values: small enough for one task, and windows then need no shuffle
-    fitted = cells.coalesce(1).withColumn("budget", total * share).withColumn("wanted", F.col("mix_tokens") * F.lit(float(share)))
+    fitted = cells.coalesce(1).withColumn("wanted", F.col("mix_tokens") * F.lit(1.0 if share is None else float(share)))
     for name in MARGINS:
         by = Window.partitionBy(f"mix_{name}")
         held = F.sum("mix_tokens").over(by)
@@ -54,13 +56,20 @@ def rake(cells: DataFrame, share: float = 0.5, temper: float = 0.7, targets: dic
             weight = F.coalesce(weights[F.col(f"mix_{name}")], F.lit(0.0))
         else:
             weight = F.pow(held.cast("double"), F.lit(temper))
-        fitted = (fitted.withColumn("weight", weight).withColumn("n_cells", F.count("*").over(by))
-                  .withColumn(f"goal_{name}", F.col("budget") * F.col("weight")
-                              / F.sum(F.col("weight") / F.col("n_cells")).over(Window.partitionBy())))
+        fitted = (fitted.withColumn("weight", weight).withColumn("n_cells", F.count("*").over(by)).withColumn("held", held)
+                  .withColumn(f"part_{name}", F.coalesce(F.try_divide(
+                      F.col("weight"), F.sum(F.col("weight") / F.col("n_cells")).over(everything)), F.lit(0.0))))
+        if share is None and targets and name in targets:
+            fitted = fitted.withColumn(f"most_{name}", F.min(F.try_divide("held", f"part_{name}")).over(everything))
+            budget = F.least(budget, F.col(f"most_{name}"))
+    fitted = fitted.withColumn("budget", budget)
+    fitted = fitted.withColumns({f"goal_{name}": F.col("budget") * F.col(f"part_{name}") for name in MARGINS})
     for _ in range(sweeps):
         for name in MARGINS:
+            # without a set share, a margin without targets only lowers what is above its weight
+            most = float("inf") if share is not None or name in (targets or {}) else 1.0
             now = F.sum("wanted").over(Window.partitionBy(f"mix_{name}"))
-            fitted = fitted.withColumn("ratio", F.coalesce(F.try_divide(F.col(f"goal_{name}"), now), F.lit(0.0)))
+            fitted = fitted.withColumn("ratio", F.least(F.coalesce(F.try_divide(F.col(f"goal_{name}"), now), F.lit(0.0)), F.lit(most)))
             fitted = fitted.withColumn("wanted", F.least(F.col("wanted") * F.col("ratio"), F.col("mix_tokens").cast("double")))
     return fitted.select("mix_source", "mix_lang", "mix_topic", "mix_tokens", "wanted",
                          F.coalesce(F.try_divide(F.col("wanted"), F.col("mix_tokens")), F.lit(1.0)).alias("probability"))
