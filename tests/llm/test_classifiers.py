@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import language, quality, toxicity
 
@@ -47,6 +48,15 @@ def test_language(tables):
     assert language.learn_and_identify(docs.limit(0)).count() == 0
 
 
+def test_missing_languages_are_filled_in(tables):
+    docs, _ = tables
+    blank = docs.withColumn("lang", F.when(F.col("doc_id") % 10 > 0, F.col("lang"))).where("doc_id < 600")
+    truth = {r.doc_id: r.lang for r in docs.collect()}
+    found = language.keep_identified(blank)
+    assert found.columns == docs.columns
+    assert sum(r.lang == truth[r.doc_id] for r in found.collect()) > 0.98 * 600
+
+
 def test_quality(tables):
     docs, labels = tables
     found = quality.learn_and_score(docs, labels).collect()

@@ -130,13 +130,15 @@ def learn_and_identify(docs: DataFrame, folds: int = 5) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text has no language (null, or no letter), columns unchanged.
+    """``docs`` without the rows whose text has no language (null, or no letter).
 
-    The language is predicted for every row; those of all known languages stay.
+    The language is predicted for every row; those of all known languages stay. A null ``lang`` becomes the predicted
+    one; all else is unchanged.
     """
     model = fit_languages(docs.where(fold("doc_id", 5) != 0))
     found = identify_language(docs, model, F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def languages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
