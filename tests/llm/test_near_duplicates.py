@@ -3,6 +3,9 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from tidemark.llm import minhash
 
 
@@ -67,3 +70,11 @@ def test_one_document_of_each_group_stays(documents):
 
 def test_empty_table(documents):
     assert minhash.near_duplicates(documents([])).count() == 0
+
+
+def test_pairs_that_share_a_band_are_compared_whatever_their_sketches():
+    sets = [np.arange(100, dtype=np.uint64), np.arange(10, 110, dtype=np.uint64)]  # similarity 90 / 110
+    sketch = np.stack([np.zeros(minhash.SIZE, np.uint16), np.arange(minhash.SIZE, dtype=np.uint16) // minhash.BAND])
+    block = pa.table({"doc_id": [1, 2], "group": [1, 2], "band": [0, 0], "block": [5, 5], "side": [2, 2],
+                      "sketch": [s.tobytes() for s in sketch], "shingles": [s.tobytes() for s in sets]})
+    assert [b.to_pylist() for b in minhash._compare_blocks(75)(iter(block.to_batches()))] == [[{"a": 1, "b": 2}]]

@@ -29,9 +29,6 @@ SIZE = 128
 BAND = 4
 #: Most rows on either side of one block of comparisons.
 BLOCK = 1024
-#: Pairs whose sketches agree less than this are not compared in full: for a pair at the threshold of 0.75 over
-#: 128 coordinates that is four standard deviations below what is expected.
-LEAST_AGREEMENT = 0.6
 
 _CLASSES = T.word_classes()
 _VALUES = T.byte_values(lower_ascii=True)
@@ -155,7 +152,7 @@ def _compare_blocks(percent: int):
                     continue
                 equal = sketch[others] == sketch[i]
                 first = equal.reshape(len(others), SIZE // BAND, BAND).all(2).argmax(1)
-                others = others[(equal.mean(1) >= LEAST_AGREEMENT) & (first == band[0])]
+                others = others[first == band[0]]
                 for j in others.tolist():
                     if group[j] != group[i] and similar(sets[i], sets[j], percent):
                         found.append((ids[i], ids[j]))
