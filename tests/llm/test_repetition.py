@@ -66,12 +66,18 @@ def test_summary_names_the_strongest_run(documents):
     assert repetition.summarize_runs(documents([])).count() == 0
 
 
+def test_long_texts_without_runs():
+    words = np.random.default_rng(1).integers(0, 2 ** 63, 1000).astype(np.uint64)
+    assert repetition.find_runs(words, np.array([0, 400, 400, 1000])).shape == (0, 3)
+
+
 @pytest.mark.parametrize("size", [8, 64])
 def test_transform_counts_differences_exactly(size):
     rng = np.random.default_rng(size)
     codes = rng.integers(0, 3, 40 * size).astype(float)
     codes[5 * size + 3:6 * size + 3] = codes[:size]
     starts = np.arange(0, 20 * size, size)
-    row, distance = repetition.occurrences(codes, starts, np.full(20, 5 * size), size)
-    want = [(i, d) for i, s in enumerate(starts) for d in range(5 * size, 6 * size) if (codes[s:s + size] == codes[s + d:s + d + size]).all()]
-    assert list(zip(row, distance)) == want and (0, 5 * size + 3) in want
+    squares = np.concatenate([[0.0], np.cumsum(codes * codes)])
+    at, distance = repetition.occurrences(codes, squares, starts, 5 * size, size)
+    want = [(s, d) for s in starts for d in range(5 * size, 6 * size) if (codes[s:s + size] == codes[s + d:s + d + size]).all()]
+    assert list(zip(at, distance)) == want and (0, 5 * size + 3) in want

@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,20 +56,22 @@ def _transforms(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return forward, reverse, _reduced(reverse * pow(size, -1, MODULUS))
 
 
-def occurrences(codes: np.ndarray, starts: np.ndarray, shifts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the blocks of ``size`` codes at ``starts`` occur again, ``shifts`` to ``shifts + size - 1`` further on.
+def occurrences(codes: np.ndarray, squares: np.ndarray, starts: np.ndarray, shift: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the blocks of ``size`` codes at ``starts`` occur again, ``shift`` to ``shift + size - 1`` further on.
 
-    Returns the indexes of the blocks and the distances. ``codes`` must reach ``2 * size`` beyond the last window's start.
+    Returns the starts and distances. ``squares`` holds the sums of the squared codes before each position; ``codes`` must
+    reach ``2 * size`` beyond the start of the last window.
     """
     forward, reverse, inverse = _transforms(2 * size)
-    block = codes[starts[:, None] + np.arange(size)]
-    window = codes[(starts + shifts)[:, None] + np.arange(2 * size)]
-    product = _reduced(_reduced(block @ reverse[:size]) * _reduced(window @ forward))
-    shared = _reduced(product @ inverse[:, :size])
-    squares = np.cumsum(np.pad(window * window, ((0, 0), (1, 0))), axis=1)
-    differences = (block * block).sum(1, keepdims=True) + squares[:, size:2 * size] - squares[:, :size] - 2 * shared
-    row, offset = np.nonzero(_reduced(differences) == 0)
-    return row, shifts[row] + offset
+    block = sliding_window_view(codes, size)[starts]
+    window = sliding_window_view(codes, 2 * size)[starts + shift]
+    # sums of products stay below the modulus, so the transform gives them as they are
+    products = _reduced(_reduced(_reduced(block @ reverse[:size]) * (window @ forward)) @ inverse[:, :size])
+    before = sliding_window_view(squares, size)
+    others = before[starts + shift + size] - before[starts + shift]
+    own = squares[starts + size] - squares[starts]
+    row, offset = np.nonzero(others - 2 * products == -own[:, None])
+    return starts[row], shift + offset
 
 
 class _Agreement:
@@ -90,6 +93,15 @@ class _Agreement:
         there = (self.prefix[:, start + distance + length] - self.prefix[:, start + distance]) % _PRIMES
         return (here == there).all(0)
 
+    def around(self, at: np.ndarray, distance: np.ndarray, size: int, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether a block of ``size`` words can lie in a run: on one side at least, half of what the run needs besides
+        the block must agree too. Two comparisons spare most occurrences the search for their whole reach."""
+        half = -(-np.maximum(np.maximum(LEAST_WORDS, LEAST_TIMES * distance) - distance - size, 0) // 2)
+        left, right = at - half >= first, at + size + distance + half <= end
+        left[left] = self._equal((at - half)[left], half[left], distance[left])
+        right[right] = self._equal(at[right] + size, half[right], distance[right])
+        return left | right
+
     def reach(self, at: np.ndarray, distance: np.ndarray, most: np.ndarray, back: bool) -> np.ndarray:
         """Most words, up to ``most``, from ``at`` on (or before it) that equal those ``distance`` later."""
         held = np.zeros(len(at), np.int64)
@@ -113,7 +125,10 @@ def find_runs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
         return runs[0]
     owner_end, owner_size, owner_start = (np.repeat(x, sizes) for x in (first[1:], sizes, first[:-1]))
     codes = np.pad((words % np.uint64(CODES)).astype(np.float64), (0, 3 * LARGEST))
+    squares = np.concatenate([[0.0], np.cumsum(codes * codes)])
     agreement = None
+    # for each word, the end and period of a run found over it: multiples of that period say nothing new inside it
+    run_end, run_period = np.zeros((2, len(words)), np.int64)
     scale = SMALLEST
     while LEAST_TIMES * scale <= max(longest, LEAST_WORDS):
         size = min(scale, LARGEST)
@@ -122,24 +137,29 @@ def find_runs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
         # the smallest scale looks for all shorter periods too
         for shift in range(0 if scale == SMALLEST else scale, 2 * scale, size):
             near = blocks[blocks + shift < owner_end[blocks]]
+            done = len(runs)
             for k in range(0, len(near), AT_ONCE):
-                part = near[k:k + AT_ONCE]
-                row, period = occurrences(codes, part, np.full(len(part), shift), size)
-                at = part[row]
+                at, period = occurrences(codes, squares, near[k:k + AT_ONCE], shift, size)
                 usable = (period > 0) & (at + period < owner_end[at])
+                usable &= (period % np.maximum(run_period[at], 1) > 0) | (at + size + period > run_end[at])
                 at, period = at[usable], period[usable]
                 if len(at) == 0:
                     continue
                 agreement = agreement or _Agreement(words)
+                hopeful = agreement.around(at, period, size, owner_start[at], owner_end[at])
+                at, period = at[hopeful], period[hopeful]
                 start = at - agreement.reach(at, period, at - owner_start[at], back=True)
                 end = at + period + agreement.reach(at, period, owner_end[at] - at - period, back=False)
                 long = end - start >= np.maximum(LEAST_WORDS, LEAST_TIMES * period)
                 runs.append(np.unique(np.stack([start, end, period], 1)[long], axis=0))
+            for start, end, period in np.unique(np.concatenate(runs[done:] or runs[:1]), axis=0).tolist():
+                free = run_period[start:end] == 0
+                run_end[start:end][free], run_period[start:end][free] = end, period
         scale *= 2
     found = np.unique(np.concatenate(runs), axis=0)
     # a run is also found at multiples of its period: the smallest one counts
-    again = np.concatenate([[False], (found[1:, :2] == found[:-1, :2]).all(1)])
-    found = found[~again]
+    again = (found[1:, :2] == found[:-1, :2]).all(1)
+    found = np.concatenate([found[:1], found[1:][~again]])
     return found[np.lexsort((found[:, 2], found[:, 0]))]
 
 
