@@ -136,9 +136,15 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     one; all else is unchanged.
     """
     model = fit_languages(docs.where(fold("doc_id", 5) != 0))
-    found = identify_language(docs, model, F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
+
+    @F.arrow_udf("string")
+    def predicted(texts: pa.Array) -> pa.Array:
+        best = [model.scores(presence(data, offsets)).argmax(1) for _, _, data, offsets in text_slices(texts, most_rows=256)]
+        return pa.array(model.languages).take(pa.array(np.concatenate([np.zeros(0, np.int64), *best])))
+
+    # only the texts go through Python; the other columns stay where they are
+    lang = F.coalesce("lang", predicted(_prepared("text"))).alias("lang")
+    return docs.where(F.col("text").rlike(r"\p{L}")).select(*[lang if c == "lang" else docs[f"`{c}`"] for c in docs.columns])
 
 
 def languages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
