@@ -2,8 +2,8 @@
 
 Every word pair of a text votes with its hash on each of 128 bits, for or against, as heavily as its words are long: long
 words are rarer. A bit is set where the votes for it win, so the share of equal bits tells the angle between two texts'
-vectors of pairs. The search lays the bits out in eight blocks. Fingerprints that differ in at most six bits agree in two
-blocks or more, so one table for each two blocks, keyed by their bits, brings all of them together.
+vectors of pairs. The search cuts the bits into two blocks more than the radius. Fingerprints within the radius agree in
+two blocks or more, so one table for each two blocks, keyed by their bits, brings all of them together.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from tidemark.llm.common import stored
 from tidemark.session import ensure_importable
 
 BITS = 128
-#: Blocks of 16 bits, and the most differing bits that leave two of them equal.
-BLOCKS = 8
-RADIUS = BLOCKS - 2
+#: Differing bits that a search allows, and the most it may: its tables' number grows with the square of the radius.
+RADIUS = 3
+WIDEST = 6
 #: Letters of a pair beyond which it weighs no more. A lane of 16 bits holds the votes of this many pairs.
 HEAVIEST = 15
 LANE_TERMS = 65535 // HEAVIEST
@@ -99,8 +99,10 @@ def likeness(a: F.Column, b: F.Column) -> F.Column:
     return F.greatest(F.cos(distance(a, b) * F.lit(np.pi / BITS)), F.lit(0.0))
 
 
-def _block(printed: F.Column, k: int) -> F.Column:
-    return F.shiftrightunsigned(printed["high" if k < 4 else "low"], 16 * (k % 4)).bitwiseAND(0xFFFF)
+def _kept_bits(printed: F.Column, bits: int) -> list[F.Column]:
+    """Both numbers of a fingerprint with only the given bits left."""
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
+    return [printed[half].bitwiseAND(F.lit(signed(bits >> shift & (1 << 64) - 1))) for half, shift in (("high", 64), ("low", 0))]
 
 
 def near_fingerprints(asked: DataFrame, held: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -111,23 +113,27 @@ def near_fingerprints(asked: DataFrame, held: DataFrame, radius: int = RADIUS) -
     Joins are on the tables' keys, so a key with very many fingerprints is split by adaptive execution. Null fingerprints
     are near to nothing. ``radius`` may be at most 6.
     """
-    if not 0 <= radius <= RADIUS:
-        raise ValueError(f"radius must be from 0 to {RADIUS}, not {radius}")
-    tables = list(itertools.combinations(range(BLOCKS), 2))
+    if not 0 <= radius <= WIDEST:
+        raise ValueError(f"radius must be from 0 to {WIDEST}, not {radius}")
+    cuts = [BITS * k // (radius + 2) for k in range(radius + 3)]
+    blocks = [(1 << z) - (1 << a) for a, z in zip(cuts, cuts[1:])]
+    tables = list(itertools.combinations(range(len(blocks)), 2))
 
     def keyed(rows: DataFrame, name: str) -> DataFrame:
-        keys = [F.lit(t << 32).bitwiseOR(F.shiftleft(_block(F.col(name), a), 16)).bitwiseOR(_block(F.col(name), b)) for t, (a, b) in enumerate(tables)]
-        return rows.select("*", F.explode(F.array(*keys)).alias("key"))
+        keys = [F.struct(F.lit(t).alias("table"), F.xxhash64(F.lit(t), *_kept_bits(F.col(name), blocks[a] | blocks[b])).alias("key"))
+                for t, (a, b) in enumerate(tables)]
+        return rows.select("*", F.inline(F.array(*keys)))
 
     asked = asked.select("print").where("print is not null").distinct()
     held = held.where("print is not null").groupBy(F.col("print").alias("near")).agg(F.count("*").alias("n"))
     # the first two equal blocks say which table a pair belongs to
-    equal = F.array_compact(F.array(*[F.when(_block(F.col("print"), k) == _block(F.col("near"), k), k) for k in range(BLOCKS)]))
-    first = F.element_at(F.create_map(*[F.lit(x) for t, (a, b) in enumerate(tables) for x in (a * BLOCKS + b, t)]),
-                         F.element_at(equal, 1) * BLOCKS + F.element_at(equal, 2))
+    same = lambda bits: F.array(*_kept_bits(F.col("print"), bits)) == F.array(*_kept_bits(F.col("near"), bits))
+    equal = F.array_compact(F.array(*[F.when(same(bits), k) for k, bits in enumerate(blocks)]))
+    first = F.array_position(F.array(*[F.lit(a * len(blocks) + b) for a, b in tables]),
+                             F.element_at(equal, 1) * len(blocks) + F.element_at(equal, 2)) - 1
     apart = distance(F.col("print"), F.col("near"))
-    return (keyed(asked, "print").join(keyed(held, "near"), "key")
-            .where((apart > 0) & (apart <= radius)).where(first == F.shiftright("key", 32))
+    return (keyed(asked, "print").join(keyed(held, "near").drop("table"), "key")
+            .where((apart > 0) & (apart <= radius)).where(first == F.col("table"))
             .select("print", "near", apart.alias("distance"), "n"))
 
 
@@ -147,7 +153,7 @@ def compare_versions(docs: DataFrame, edited: str = "edited", following: str = "
     """Fingerprint every whole text (doc_id, text) and tell its likeness to its edited version and to another document.
 
     Returns per row doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next, and n_near: how
-    many other rows have a fingerprint within six bits, for the documents whose id is divisible by 50, which the search asks
+    many other rows have a fingerprint within three bits, for the documents whose id is divisible by 50, which the search asks
     for; null for all others. Null texts count as empty; repeated rows and rows without an id each get their own result.
     Other columns are ignored, and an empty table gives an empty one.
     """
