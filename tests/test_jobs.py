@@ -238,8 +238,20 @@ def test_ensure_table_creates_once_and_rejects_bad_names(spark):
     ensure_table(spark, "ensure_t.items", schema)
     ensure_table(spark, "ensure_t.items", schema)
     assert spark.table("ensure_t.items").schema == schema
-    with pytest.raises(ValueError):
-        ensure_table(spark, "no_namespace", schema)
+    for name, columns in (("no_namespace", schema), ("ensure_none.", schema), (".items", schema), ("ensure_none.items", T.StructType([]))):
+        with pytest.raises(ValueError):
+            ensure_table(spark, name, columns)
+    assert not spark.catalog.databaseExists("ensure_none")
+
+
+def test_an_existing_table_keeps_its_rows(spark, tmp_path):
+    from tidemark.sinks.tables import ensure_table
+    rows = spark.createDataFrame([(1, " x"), (1, " x"), (None, "")], "a int, b string")
+    ensure_table(spark, "ensure_kept.items", rows.schema, path=str(tmp_path / "items"))
+    assert spark.table("ensure_kept.items").isEmpty()
+    rows.write.insertInto("ensure_kept.items")
+    ensure_table(spark, "ensure_kept.items", rows.schema)
+    assert sorted(map(str, spark.table("ensure_kept.items").collect())) == sorted(map(str, rows.collect()))
 
 
 def test_live_listing_and_headers_feed_the_plan(spark):

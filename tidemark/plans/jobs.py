@@ -277,19 +277,25 @@ def write_report_table_from_tables(spark: SparkSession, tables_dir: str) -> Data
                               path=f"{root}/reports/best_year")
 
 
-def run_reports(spark: SparkSession, obs: DataFrame, snapshots: DataFrame, namespace: str = "reports",
-                table_root: str | None = None) -> DataFrame:
-    """Write the three reports as tables of ``namespace`` (replacing them); one row per report with
-    its row count, counted on the written table."""
+def write_reports(spark: SparkSession, reports: dict[str, DataFrame], namespace: str = "reports",
+                  table_root: str | None = None) -> DataFrame:
+    """Write each report as a table of ``namespace``, replacing earlier ones; one row per report with its row count,
+    counted on the written table."""
     ensure_namespace(spark, namespace)
     counts = []
-    for name, df in build_reports(obs, snapshots).items():
+    for name, df in reports.items():
         table = f"{namespace}.{name}"
         write_table(df, table, path=f"{table_root.rstrip('/')}/{name}" if table_root else None)
         counts.append((name, spark.table(table).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
+def run_reports(spark: SparkSession, obs: DataFrame, snapshots: DataFrame, namespace: str = "reports",
+                table_root: str | None = None) -> DataFrame:
+    """Write the three reports over the given series rows and API responses; see :func:`write_reports`."""
+    return write_reports(spark, build_reports(obs, snapshots), namespace, table_root)
+
+
 def run_reports_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "run_reports")
     return run_reports(spark, read_table(spark, tables_dir, OBSERVATIONS), read_table(spark, tables_dir, API_SNAPSHOTS),
@@ -424,8 +430,8 @@ def _record(df: DataFrame, state_dir: str, stage: str, run_id: str, cycle: int)
 def default_fetch(items: DataFrame) -> DataFrame:
     """Fetch the ``url`` of each item over HTTP(S) or any ``urllib`` scheme, ``REQUESTS`` at a time.
 
-    Returns the items with their ``body`` and ``error``. Any other fetch function must do the same: bodies then go
-    from the request to the write inside one task.
+    Returns the items with their ``body`` and ``error``, as a fetch function of one's own must: for callers that change
+    the URLs or the bodies on the way.
     """
     keep = tuple(c for c in items.columns if c != "url")
     got = io.fetch_urls(items, parallelism=REQUESTS, keep=keep)
@@ -451,18 +457,20 @@ def _with_ledger(plan: DataFrame, done: DataFrame, how: str) -> DataFrame:
 
 
 def copy_files(plan: DataFrame, mirror_root: str, state_dir: str, run_id: str,
-               fetch: Callable[[DataFrame], DataFrame] = default_fetch) -> DataFrame:
-    """Fetch and write every add/update file of ``plan`` not yet copied; record each success.
+               fetch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Copy every add/update file of ``plan`` not yet copied, ``REQUESTS`` at a time; record each success.
 
-    Fetch results flow straight into the task that writes them and reports the status, so each
-    file is requested once. Returns (folder, name, source_ms, copy_error) for the files attempted.
+    Files go in parts from the request to the mirror (:func:`tidemark.operators.files.copy_urls`). A ``fetch`` function
+    of the caller's gets the files as rows with a ``url`` instead, and returns them with ``body`` and ``error``. Returns (folder, name, source_ms, copy_error) for the files attempted.
     """
     spark = plan.sparkSession
     ledger = read_ledger(spark, state_dir)
     todo = _with_ledger(plan.filter(F.col("action").isin("add", "update")), _done(ledger, "copied"), "left_anti")
     todo = todo.select("folder", "name", "source_ms", F.concat("folder_url", "name").alias("url"),
                        _join_path(mirror_root, F.concat("folder", "name")).alias("path"))
-    written = io.write_files(fetch(todo), keep=("folder", "name", "source_ms"))
+    keep = ("folder", "name", "source_ms")
+    written = (io.write_files(fetch(todo), keep=keep) if fetch else
+               io.copy_urls(todo.withColumn("known_ms", F.lit(None).cast("bigint")), parallelism=REQUESTS, keep=keep))
     status = written.select("folder", "name", "source_ms", F.when(F.col("status") != "written", F.col("error")).alias("err"))
     persisted = persist_status(status, f"{state_dir.rstrip('/')}/runs/{run_id}/copies")
     attempted = persisted.withColumn("copy_error", F.when(F.col("err").isNotNull(), F.concat(
@@ -503,7 +511,7 @@ def rebuild_indexes(spark: SparkSession, folders: DataFrame, mirror_root: str) -
 
 def sync_mirror(spark: SparkSession, pages: DataFrame, fetches: DataFrame, manifest: DataFrame, mirror_root: str,
                 state_dir: str, namespace: str = "raw", table_root: str | None = None,
-                fetch: Callable[[DataFrame], DataFrame] = default_fetch, allow_empty_source: bool = False, force: bool = False) -> DataFrame:
+                fetch: Callable[[DataFrame], DataFrame] | None = None, allow_empty_source: bool = False, force: bool = False) -> DataFrame:
     """Make each mirror folder match its source listing; returns one row per planned (folder, name).
 
     Order: plan (materialised), copy new and changed files, load each copied file as a table (except

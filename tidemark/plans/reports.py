@@ -248,19 +248,30 @@ def population_lookup_from_files(spark: SparkSession, paths: str | list[str]) ->
 
 
 def series_rows_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Series rows from mirrored tab-separated data files: clean headers, then trim every string value."""
-    from tidemark.sources.files import read_clean_delimited
-    return trim_strings(read_clean_delimited(spark, paths))
+    """Series rows of mirrored tab-separated data files, read together and matched by column name.
+
+    Text loses outer spaces, and blank fields are null. A year that is no whole number and a value that is no decimal
+    number are null too. Rows without a series or year are left out; repeated rows stay.
+    """
+    from tidemark.sources.files import decimal_number, read_by_name, whole_number
+    rows = read_by_name(spark, paths)
+    kinds = {"year": whole_number, "value": decimal_number}
+    text = lambda c: F.nullif(F.trim(c), F.lit(""))
+    return (rows.select(*[kinds.get(c, text)(F.col(f"`{c}`")).alias(c) for c in rows.columns])
+                .where("series_id is not null and year is not null"))
 
 
 def reports_from_files(spark: SparkSession, series_paths: str | list[str], population_paths: str | list[str],
                        series_id: str = TARGET_SERIES, period: str = TARGET_PERIOD) -> dict[str, DataFrame]:
-    """The three published reports computed straight from mirrored series files and saved responses."""
+    """The three published reports computed straight from mirrored series files and saved responses.
+
+    Sums are exact to ten decimals, so neither the order of files nor that of their lines matters.
+    """
     rows = series_rows_from_files(spark, series_paths)
     lookup = population_lookup_from_files(spark, population_paths)
-    keep = [c for c in rows.columns]
+    sums = rows.groupBy("series_id", "year").agg(F.sum(F.col("value").try_cast("decimal(28,10)")).cast("double").alias("yearly_sum"))
     joined = rows.filter((F.col("series_id") == series_id) & (F.col("period") == period))
     joined = (joined.join(lookup.filter(F.col("Year").between(*LOOKUP_YEARS)), joined["year"] == lookup["Year"], "left")
-                    .select(*[joined[c] for c in keep], lookup["Population"]))
-    return {"best_year": best_year(rows), "population_stats": population_stats(lookup),
+                    .select(*[joined[f"`{c}`"] for c in rows.columns], lookup["Population"]))
+    return {"best_year": top_year(sums), "population_stats": population_stats(lookup),
             "series_with_population": joined}

@@ -28,13 +28,19 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
             raise
 
 
-def ensure_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str = "parquet") -> None:
-    """Create the table's namespace and an empty table of ``schema`` unless the table exists."""
-    if "." not in name:
-        raise ValueError(f"table name {name!r} must be qualified by a namespace")
-    ensure_namespace(spark, name.rsplit(".", 1)[0])
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str = "parquet", path: str | None = None) -> None:
+    """Create the table's namespace and an empty table of ``schema``, unless the table exists: then nothing changes.
+
+    ``path`` is where a new table keeps its rows. Without a namespace, a table name or columns nothing is created.
+    """
+    namespace, _, table = name.rpartition(".")
+    if not namespace or not table:
+        raise ValueError(f"table name {name!r} must be a namespace and a name, joined by a dot")
+    if not schema.fields:
+        raise ValueError(f"table {name} needs at least one column")
+    ensure_namespace(spark, namespace)
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, schema=schema, source=fmt)
+        spark.catalog.createTable(name, path=path, schema=schema, source=fmt)
 
 
 def namespace_location(spark: SparkSession, namespace: str) -> str:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -149,6 +152,34 @@ def read_strings(spark: SparkSession, paths: list[str], names: list[str], sep: s
     return _delimited_reader(spark, sep, encoding).schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(paths)
 
 
+def read_by_name(spark: SparkSession, paths: str | list[str], sep: str = "\t", encoding: str = "ISO-8859-1") -> DataFrame:
+    """Rows of many files whose headers may differ, every column a string, matched by header name.
+
+    Header names lose outer white space; a column that a file lacks is null in its rows. Files of equal header are read
+    together, so the number of scans follows the number of different headers. Raises when a header names a column twice.
+    """
+    shapes = defaultdict(list)
+    for file, header in read_headers(spark, [paths] if isinstance(paths, str) else paths, sep, encoding).items():
+        names = tuple(h.strip() or f"_c{i}" for i, h in enumerate(header))
+        if len({n.lower() for n in names}) < len(names):
+            raise ValueError(f"equal column names in the header of {file}")
+        shapes[names].append(unquote(file))
+    if not shapes:
+        raise ValueError("no file holds a header")
+    parts = [read_strings(spark, shapes[names], list(names), sep, encoding) for names in sorted(shapes)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def whole_number(c: Column) -> Column:
+    """Text as an ``int``; null where it is no whole number."""
+    return F.when(c.rlike(_INTEGER), _strip(c)).try_cast("int")
+
+
+def decimal_number(c: Column) -> Column:
+    """Text as a ``double``; null where it is no decimal number."""
+    return F.when(c.rlike(_NUMBER), _strip(c)).try_cast("double")
+
+
 def read_json_document(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
     """Read files that each hold one (possibly multi-line) JSON document, one row per file."""
     reader = spark.read.option("multiLine", True)
