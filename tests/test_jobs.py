@@ -370,3 +370,16 @@ def _jobs_so_far(spark) -> int:
 def test_deep_nesting_is_malformed():
     from tidemark.functions.jsondoc import classify_body
     assert classify_body('{"a":' + "[" * 200_000) == (False, "malformed")
+
+
+def test_files_load_into_the_tables_that_routing_names(spark, tmp_path):
+    from tidemark.plans import mirror as M
+    names = ["aa.data.0.Current", "aa-old.series", "aa.caf\u00e9 1"]
+    html = "".join(f'<a href="x">{n}</a>' for n in names)
+    page = spark.createDataFrame([(1, "https://h/pub/aa/", dt.datetime(2024, 1, 1), 200, html)], "page_id int, url string, fetched_at timestamp, http_status int, html string")
+    routed = {r["name"]: r["table_name"] for r in M.route_data_files(page).collect()}
+    for n in names:
+        (tmp_path / n).write_bytes(b"a\tb\n1\t2\n")
+    files = spark.createDataFrame([("aa", n, str(tmp_path / n)) for n in names], "code string, name string, path string")
+    loaded = {r["file_name"]: r["table_name"] for r in J.load_mirror_tables(spark, files, table_root=str(tmp_path / "tables")).collect()}
+    assert loaded == routed and all(spark.table(t).count() == 1 for t in routed.values())

@@ -48,8 +48,9 @@ def mirror_folder(code: Column | str) -> Column:
 
 
 def table_name(name: Column | str) -> Column:
-    """Raw table for a mirrored file: schema ``raw`` plus the name with each ``.`` turned into ``_``."""
-    return F.concat(F.lit(RAW_SCHEMA + "."), F.translate(_c(name), ".", "_"))
+    """Raw table for a mirrored file: schema ``raw`` plus the name, in which dots, hyphens and all else that a table name
+    cannot hold turn into ``_``."""
+    return F.concat(F.lit(RAW_SCHEMA + "."), F.regexp_replace(_c(name), "[^A-Za-z0-9_]", "_"))
 
 
 def safe_name(name: Column | str) -> Column:

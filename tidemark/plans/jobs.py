@@ -334,17 +334,25 @@ def upsert_observations(current: VersionedTable, batch: DataFrame) -> DataFrame:
     replaces a newer one. Returns one row per key of the merged table with its action:
     ``inserted``, ``updated`` (value, release time or footnotes changed) or ``unchanged``.
 
-    The new version is written once, with each key's action beside it, and the report is read back
-    from it: the merge runs once even if the report is used many times.
+    Only the parts of the table that the batch's keys fall into are read and written. Each row keeps the action of its last
+    merge beside it, so the report is read back from the table: the merge runs once even if the report is used many times.
     """
     keys = ["series_id", "year", "period"]
-    merged = merge_current(current.read(), current_values(batch, extra=CURRENT_EXTRA))
+    version = max(current.versions(), default=0) + 1
     changed = ~(F.col("o.value").eqNullSafe(F.col("m.value")) & F.col("o.file_modified").eqNullSafe(F.col("m.file_modified"))
                 & F.trim(F.col("o.footnote_codes")).eqNullSafe(F.trim(F.col("m.footnote_codes"))))
     action = F.when(F.col("o").isNull(), "inserted").when(changed, "updated").otherwise("unchanged")
-    current.commit(merged.select(*keys, "m.value", "m.footnote_codes", "m.source_file", "m.file_modified",
-                                 action.alias("action")))
-    return current.read().select(*keys, "value", "file_modified", "action")
+
+    def merge(before: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return merge_current(before, rows).select(*keys, "m.value", "m.footnote_codes", "m.source_file", "m.file_modified",
+                                                  action.alias("action"), F.lit(version).alias("merged_in"))
+
+    incoming = current_values(batch, extra=CURRENT_EXTRA).persist()
+    try:
+        current.merge_as(incoming, keys, merge, version)
+    finally:
+        incoming.unpersist()
+    return current.read().select(*keys, "value", "file_modified", F.when(F.col("merged_in") == version, F.col("action")).otherwise("unchanged").alias("action"))
 
 
 def read_current(current: VersionedTable) -> DataFrame:
