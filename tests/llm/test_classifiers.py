@@ -1,7 +1,9 @@
 """Classifiers: accuracy on texts held out from learning, and defined results for odd rows."""
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +103,30 @@ def test_toxic_passages_without_any_insult(spark):
     probes = ["and milto saven thing", "the ing and", "and milto thing the"]
     found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(probes)), "doc_id bigint, text string"), model).collect()
     assert [r.predicted for r in sorted(found)] == [1, 0, 0]
+
+
+def shared_subsequences(a, b):
+    """The kernel by looking at every pair of subsequences; strings are short enough for no hash to repeat."""
+    def weighed(s):
+        for at in range(len(s)):
+            for gaps in itertools.product((0, 1), repeat=3):
+                places = list(itertools.accumulate((g + 1 for g in gaps), initial=at))
+                if places[-1] < len(s):
+                    yield bytes(s[p] for p in places), toxicity.DECAY ** sum(gaps)
+    return sum(v * w for x, v in weighed(a) for y, w in weighed(b) if x == y)
+
+
+def test_landmarks_give_the_kernel_and_fold_into_the_weights():
+    strings = [b" krompig ", b" kro.mpig ", b" zwurbel ", b" zwurbels ", b" thing ", b" nothing ", b" ring ", b" and "]  # insults made up for the test
+    labels, counts = np.array([1.0, 1, 1, 1, -1, -1, -1, -1]), np.ones(8)
+    want = np.array([[shared_subsequences(a, b) for b in strings] for a in strings])
+    assert np.allclose(toxicity.kernel(strings, strings), want)
+    for most in (8, 5):
+        marks = toxicity.choose_landmarks(labels, counts, most)
+        assert len(set(marks)) == most and {1.0, -1.0} == set(labels[marks])
+        weights = toxicity.train_machine(strings, labels, counts, most)
+        scores = np.array([sum((h * weights[f]).sum() for h, f in toxicity.subsequences(np.frombuffer(s, np.uint8))) for s in strings])
+        # the machine is a weighted sum of kernel values with the landmarks, whatever the string
+        shares, *_ = np.linalg.lstsq(want[np.ix_(marks, marks)], scores[marks], rcond=None)
+        assert np.allclose(want[:, marks] @ shares, scores, atol=1e-4)
+        assert scores[:4].min() > scores[4:].max()

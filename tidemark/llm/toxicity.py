@@ -4,9 +4,10 @@ The kernel of two strings counts the subsequences of four bytes that they share,
 one byte apart further than it need be; every inserted byte lowers the weight by ``DECAY``. Insults therefore keep
 most of their score when letters are spaced out, doubled or dotted, and stems keep it with other endings.
 
-The machine is trained on words and short passages from labelled texts. Its decision is linear in the subsequences, so it
-is fitted as one table of their weights, and a text of any length is scored in one pass: the worst passage of ``WINDOW``
-bytes decides.
+The machine is trained on words and short passages from labelled texts. Some of them are landmarks (Nyström): every other
+string enters the machine as its kernel values with these. Since the kernel is linear in the subsequences, landmarks and
+machine fold into one table of subsequence weights, and a text of any length is scored in one pass: the worst passage of
+``WINDOW`` bytes decides.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ PADDING = " " * 20
 #: Most labelled documents to learn from, and words and clean passages taken from them.
 SAMPLE = 12_000
 TOXIC_WORDS, CLEAN_WORDS, PASSAGES = 20_000, 4000, 3000
+#: Strings that the others are compared with, two thirds of them toxic where there are so many.
+LANDMARKS = 1000
 #: Toxic texts that a word must occur in to count as an insult, whatever the number of labels.
 LEAST_TEXTS = 2
 #: Words most typical of toxic texts, which lead to their first passages.
@@ -107,20 +110,48 @@ def _string_features(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate(who), np.concatenate(what), np.concatenate(how)
 
 
-def train_machine(strings: list[bytes], labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Weights of all subsequences after fitting a squared-hinge machine on the strings.
+def kernel(strings: list[bytes], landmarks: list[bytes]) -> np.ndarray:
+    """Kernel values of every string with every landmark."""
+    of, feature, height = _string_features(landmarks)
+    order = np.argsort(feature, kind="stable")
+    of, feature, height = of[order], feature[order], height[order]
+    values = []
+    for k in range(0, len(strings), 500):
+        part = strings[k:k + 500]
+        who, what, how = _string_features(part)
+        first = np.searchsorted(feature, what)
+        n = np.searchsorted(feature, what, side="right") - first
+        # one row for every landmark that has the string's subsequence too
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        values.append(np.bincount(np.repeat(who, n) * len(landmarks) + of[at], np.repeat(how, n) * height[at],
+                                  len(part) * len(landmarks)).reshape(len(part), -1))
+    return np.concatenate(values)
+
+
+def choose_landmarks(labels: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
+    """Positions of the landmarks: the toxic strings that count most, and clean ones from the whole of their list."""
+    toxic, clean = np.flatnonzero(labels > 0), np.flatnonzero(labels < 0)
+    toxic = toxic[np.argsort(-counts[toxic], kind="stable")][:max(2 * most // 3, most - len(clean))]
+    return np.concatenate([toxic, clean[np.unique(np.linspace(0, len(clean) - 1, most - len(toxic)).astype(int))]])
+
+
+def train_machine(strings: list[bytes], labels: np.ndarray, counts: np.ndarray, most: int = LANDMARKS) -> np.ndarray:
+    """Weights of all subsequences after fitting a squared-hinge machine on the strings' kernel values with landmarks.
 
     ``labels`` are 1 or -1; an example weighs as much as its count, and both labels count alike in total."""
-    who, what, how = _string_features(strings)
-    known, column = np.unique(what, return_inverse=True)
+    landmarks = [strings[i] for i in choose_landmarks(labels, counts, most)]
+    # whitened by the landmarks' own kernel, so that products of inputs are kernel values again
+    values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
+    whiten = vectors[:, values > 1e-6 * values.max()] / np.sqrt(values[values > 1e-6 * values.max()])
+    inputs = kernel(strings, landmarks) @ whiten
     balance = counts * np.where(labels > 0, 0.5 / counts[labels > 0].sum(), 0.5 / counts[labels < 0].sum())
-    fit = np.zeros(len(known) + 1)  # the last one is the shift
+    fit = np.zeros(inputs.shape[1] + 1)  # the last one is the shift
 
     def decide(w: np.ndarray) -> np.ndarray:
-        return np.bincount(who, how * w[column], len(strings)) + w[-1]
+        return inputs @ w[:-1] + w[-1]
 
     def gather(r: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(column, how * r[who], len(known)), r.sum())
+        return np.append(r @ inputs, r.sum())
 
     for _ in range(30):  # Newton steps on the rows inside the margin, each solved by conjugate gradients
         share = balance * (labels * decide(fit) < 1)
@@ -141,9 +172,8 @@ def train_machine(strings: list[bytes], labels: np.ndarray, counts: np.ndarray)
         fit = step
         if done:
             break
-    weights = np.zeros(1 << BITS, np.float32)
-    weights[known] = fit[:-1]
-    return weights
+    of, feature, height = _string_features(landmarks)
+    return np.bincount(feature, height * (whiten @ fit[:-1])[of], 1 << BITS).astype(np.float32)
 
 
 def _fit_chance(best: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
