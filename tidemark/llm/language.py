@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import fold, sample_rows
-from tidemark.llm.text import text_slices
+from tidemark.llm.text import release_memory, releasing, text_slices
 from tidemark.session import ensure_importable
 
 #: Hashed n-grams.
@@ -79,7 +79,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     taught = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = sample_rows(taught.select("doc_id", "lang"), "doc_id", TEXTS_PER_LANGUAGE, per="lang").select("doc_id", "lang").distinct()
     rows = (taught.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
-            .select("lang", _prepared("text")).mapInArrow(_presence_batches, "lang string, grams binary").collect())
+            .select("lang", _prepared("text")).mapInArrow(releasing(_presence_batches), "lang string, grams binary").collect())
     rows.sort()
     languages = sorted({r.lang for r in rows})
     if not rows:
@@ -118,7 +118,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *extra: F.Column) -
                                       ["carried", "letters", "lang_pred", "score"])
 
     schema = asked.select("carried", "letters").schema.add("lang_pred", "string").add("score", "double")
-    found = asked.mapInArrow(run, schema)
+    found = asked.mapInArrow(releasing(run), schema)
     return found.select("carried.*", F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
                         F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))
 
@@ -140,6 +140,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def predicted(texts: pa.Array) -> pa.Array:
         best = [model.scores(presence(data, offsets)).argmax(1) for _, _, data, offsets in text_slices(texts, most_rows=256)]
+        release_memory()
         return pa.array(model.languages).take(pa.array(np.concatenate([np.zeros(0, np.int64), *best])))
 
     # only the texts go through Python; the other columns stay where they are

@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     ensure_importable()
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketched = stored(texts.mapInArrow(_sketch_batches, "doc_id bigint, n_shingles bigint, mark1 bigint, mark2 bigint, "
+    sketched = stored(texts.mapInArrow(T.releasing(_sketch_batches), "doc_id bigint, n_shingles bigint, mark1 bigint, mark2 bigint, "
                                        "keys array<bigint>, sketch binary"), "sketches")
     usable = sketched.where("n_shingles > 0 and doc_id is not null")
     # documents with equal sets count as one, named by the smallest id
@@ -219,10 +219,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = stored(keys.join(shared.select("key", "head"), "key"), "bands")
 
     involved = members.select("doc_id").distinct()
-    sets = stored(texts.join(involved, "doc_id", "left_semi").mapInArrow(_set_batches, "doc_id bigint, shingles binary"), "shingles")
+    sets = stored(texts.join(involved, "doc_id", "left_semi").mapInArrow(T.releasing(_set_batches), "doc_id bigint, shingles binary"), "shingles")
     stars = members.where("doc_id <> head").select("doc_id", "head").distinct()
     heads = sets.select(F.col("doc_id").alias("head"), F.col("shingles").alias("head_shingles"))
-    verify, schema = _verify(percent), "a bigint, b bigint"
+    verify, schema = T.releasing(_verify(percent)), "a bigint, b bigint"
     near = stored(stars.join(sets, "doc_id").join(heads, "head").select("doc_id", "head", "shingles", "head_shingles")
                   .mapInArrow(verify, schema), "links")
 
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     blocks = (_blocks(labelled).join(sets, "doc_id")
               .join(firsts.select("doc_id", "sketch"), "doc_id"))
     rest = (blocks.repartition("block").sortWithinPartitions("block")
-            .mapInArrow(_compare_blocks(percent), schema))
+            .mapInArrow(T.releasing(_compare_blocks(percent)), schema))
     labels = connected_components(copies.union(near).union(rest))
     out = sketched.select("doc_id", "n_shingles").join(labels, F.col("doc_id") == F.col("id"), "left")
     component = F.coalesce("component_id", "doc_id")

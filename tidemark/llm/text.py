@@ -6,7 +6,9 @@ text rather than the batch. Nothing here keeps state between batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,24 @@ _POWERS: dict[int, np.ndarray] = {}
 SPACES = [0x20, *range(0x09, 0x0E)]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the machine. Python workers live on from stage to stage, and what their allocators
+    keep would otherwise count against the executor while later stages run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for use in ``mapInArrow``, releasing memory at the end of each task."""
+    @functools.wraps(run)
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+    return whole
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     x = x ^ (x >> np.uint64(30))

@@ -23,7 +23,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: parts, and all other words as they are.
 PLAIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u00ff]+")
 #: Words remembered by one worker; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
