@@ -61,5 +61,20 @@ def test_links_match_all_cosines(spark):
             assert (r.n_links, r.component_id, r.kept) == (0, r.vec_id, True)
 
 
+def test_pairs_at_the_limit_meet_however_many_vectors_there_are():
+    rng = np.random.default_rng(3)
+    a = rng.normal(size=(1000, 64))
+    b = np.array([near(rng, x, 0.9) for x in a])
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    strangers = []
+    for n in (20_000, 320_000, 5_000_000):
+        tables = lattice.choose_tables(n, 0.9)
+        (own_a, near_a), (own_b, near_b) = lattice.cells(a, tables), lattice.cells(b, tables)
+        met = [bool(set(w) & {*x, *y} or set(x) & set(z)) for w, x, y, z in zip(own_a, own_b, near_b, near_a)]
+        assert np.mean(met) >= 0.97
+        strangers.append(n * tables.number * tables.spread ** -8)
+    assert strangers[1] < 8 * strangers[0] and strangers[2] < 60 * strangers[0]  # of 16 and 250 times the vectors
+
+
 def test_empty_table(spark):
     assert lattice.linked_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0

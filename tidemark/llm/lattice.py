@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by lattice hashing and exact cosine.
 
-Each of ``TABLES`` random projections maps a unit vector to eight dimensions, and the nearest point of the E8 lattice
+Each of several random projections, one for each table, maps a unit vector to eight dimensions, and the nearest point of the E8 lattice
 is its cell there. Vectors meet when one's cell is among the other's own cell and its ``PROBES`` nearest neighbouring
-cells. Over unit vectors a pair at cosine 0.9 meets in at least one table with a probability of 0.99, closer pairs more
-often.
+cells. A pair at exactly the linking cosine meets in at least one table with a probability of about ``RECALL``, closer
+pairs more often. The more vectors there are, the finer the cells and the more the tables, so that the strangers a vector
+meets grow with about the square root of the rows.
 
 Dense groups are never compared pair by pair. A vector joins the ball around the smallest nearby vector whose angle is
 at most half the linking angle, so all members of a ball are linked by the triangle inequality. Two balls are compared
@@ -16,6 +17,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,11 @@ from tidemark.llm.common import connected_components, stored
 from tidemark.llm.text import as_binary, as_lists, mix
 from tidemark.session import ensure_importable
 
-TABLES = 10
 PROBES = 12
-#: Width of the projections against the lattice; wider means fewer strangers in a cell, and fewer neighbours.
-SPREAD = 1.0
+#: Chance that a pair at exactly the linking cosine meets in some table.
+RECALL = 0.99
+#: Widths of the projections against the lattice to choose from; wider means fewer strangers in a cell, and fewer neighbours.
+SPREADS = (0.7, 0.85, 1.0, 1.15, 1.3, 1.5, 1.75, 2.0)
 #: Vectors compared with one other at a time.
 BLOCK = 256
 
@@ -69,17 +72,54 @@ def _cell_keys(points: np.ndarray, table: int, dims: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def cells(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _neighbours(y: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The lattice points around ``point`` that lie nearest to ``y``."""
+    return point[:, None, :] + _ROOTS[np.argpartition(-((y - point) @ _ROOTS.T), PROBES, axis=1)[:, :PROBES]]
+
+
+@dataclass(frozen=True)
+class Tables:
+    """How many tables there are, and how widely vectors are spread over the cells of each."""
+    number: int
+    spread: float
+
+
+def choose_tables(n_vectors: int, least: float) -> Tables:
+    """The tables that find pairs at cosine ``least`` among so many vectors with the least work: cells to look up and
+    strangers met there, for each vector.
+
+    The projections of two unit vectors are normal numbers correlated by their cosine, whatever the vectors' length. So the
+    chance to meet is measured on random pairs at exactly that cosine, in eight dimensions.
+    """
+    rng = np.random.default_rng(8)
+    a = rng.standard_normal((4000, 8))
+    b = least * a + math.sqrt(1 - least ** 2) * rng.standard_normal(a.shape)
+    choices = []
+    for spread in SPREADS:
+        ya, yb = a * spread, b * spread
+        pa_, pb_ = lattice_points(ya), lattice_points(yb)
+        met = ((pa_ == pb_).all(1) | (_neighbours(ya, pa_) == pb_[:, None]).all(2).any(1)
+               | (_neighbours(yb, pb_) == pa_[:, None]).all(2).any(1)).mean()
+        if met < 0.02 and choices:
+            break  # too rare to measure, and too many tables
+        number = math.ceil(math.log(1 - RECALL) / math.log(1 - min(max(met, 0.02), 0.999)))
+        looked_up = number * (1 + PROBES)
+        strangers = n_vectors * looked_up * (4 * math.pi * spread ** 2) ** -4  # a cell of this lattice has volume 1
+        choices.append((looked_up + strangers, number, spread))
+    _, number, spread = min(choices)
+    return Tables(number, spread)
+
+
+def cells(units: np.ndarray, tables: Tables) -> tuple[np.ndarray, np.ndarray]:
     """For each unit vector its cell in every table, and the neighbouring cells to probe."""
     n, dims = units.shape
-    own, near = np.empty((n, TABLES), np.int64), np.empty((n, TABLES * PROBES), np.int64)
+    own, near = np.empty((n, tables.number), np.int64), np.empty((n, tables.number * PROBES), np.int64)
     rng = np.random.default_rng(dims)
-    for t in range(TABLES):
-        y = units @ (rng.standard_normal((dims, 8)) * SPREAD)
+    for t in range(tables.number):
+        y = units @ (rng.standard_normal((dims, 8)) * tables.spread)
         point = lattice_points(y)
         own[:, t] = _cell_keys(point, t, dims)
-        closest = np.argpartition(-((y - point) @ _ROOTS.T), PROBES, axis=1)[:, :PROBES]
-        near[:, t * PROBES:(t + 1) * PROBES] = _cell_keys(point[:, None, :] + _ROOTS[closest], t, dims)
+        near[:, t * PROBES:(t + 1) * PROBES] = _cell_keys(_neighbours(y, point), t, dims)
     return own, near
 
 
@@ -89,7 +129,7 @@ def _signs(units: np.ndarray) -> np.ndarray:
     return np.packbits(sides, axis=1).view(np.int64).ravel()
 
 
-def _code_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _code_batches(batches: Iterator[pa.RecordBatch], tables: Tables) -> Iterator[pa.RecordBatch]:
     names = ["vec_id", "unit", "signs", "cells", "near"]
     for batch in batches:
         for first in range(0, batch.num_rows, 1024):
@@ -104,7 +144,7 @@ def _code_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 largest = np.abs(vectors).max(1, keepdims=True)  # first, so that squares neither vanish nor overflow
                 units = vectors / largest
                 units /= np.sqrt((units ** 2).sum(1, keepdims=True))
-                own, near = cells(units)
+                own, near = cells(units, tables)
                 yield pa.record_batch([part.column(0).take(pa.array(rows)), as_binary(units), pa.array(_signs(units)),
                                        as_lists(own), as_lists(near)], names)
 
@@ -158,11 +198,12 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """
     ensure_importable()
     wide, half = math.acos(least), math.acos(least) / 2 - 1e-7
+    tables = choose_tables(vectors.count(), least)
     given = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     sound = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = given.where(F.col("vec_id").isNotNull() & F.forall("embedding", sound) & F.exists("embedding", lambda x: x != 0))
     coded = stored(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).mapInArrow(
-        _code_batches, "vec_id bigint, unit binary, signs bigint, cells array<bigint>, near array<bigint>"), "lattice-codes")
+        lambda batches: _code_batches(batches, tables), "vec_id bigint, unit binary, signs bigint, cells array<bigint>, near array<bigint>"), "lattice-codes")
     units = coded.select("vec_id", "unit")
     apart = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y)))
 
