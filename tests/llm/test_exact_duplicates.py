@@ -25,6 +25,16 @@ def test_batches_extend_the_index(spark, documents):
     assert exact.deduplicate(documents([]), path, buckets=4).count() == 0
 
 
+def test_a_batch_can_run_again(spark, documents):
+    path = scratch_dir(spark, "test-index")
+    exact.deduplicate(documents([(1, "a")]), path, buckets=4, batch_id="monday")
+    batch = documents([(2, "a"), (3, "b"), (4, "b")])
+    runs = [sorted(map(tuple, exact.deduplicate(batch, path, buckets=4, batch_id="tuesday").collect())) for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert [r[3] for r in runs[1]] == [False, False, True]
+    assert spark.read.parquet(path).count() == 2
+
+
 def test_kept_rows_keep_their_columns(documents):
     docs = documents([(1, "a"), (2, "a"), (3, "b"), (3, "b"), (3, "c"), (None, None), (None, "d")])
     kept = exact.drop_exact_duplicates(docs)
