@@ -2,6 +2,9 @@
 
 import base64
 import hashlib
+import io
+
+import pytest
 
 from tidemark.llm import warc
 from tidemark.session import scratch_dir
@@ -26,6 +29,21 @@ def test_round_trip(spark):
     assert len(whole["http://a/1"].metadata) == 1
 
 
+def test_empty_payloads_are_revisited_without_a_limit(spark):
+    pages = spark.createDataFrame([(1, "u", None), (2, "v", ""), (3, "w", "x")], "page_id bigint, url string, html string")
+    got = sorted(warc.archive_pages(pages, scratch_dir(spark, "test-archives")).collect())
+    assert [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in got] == [
+        (1, 0, "response", None), (2, 0, "revisit", 1), (3, 1, "response", None)]
+
+
+def test_an_archive_cut_short_is_an_error():
+    record = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 4\r\n\r\nabcd\r\n\r\n"
+    assert [block for _, block in warc.parse_records(io.BytesIO(record + b"\n" + record))] == [b"abcd"] * 2
+    for cut in (20, len(record) - 6):
+        with pytest.raises(EOFError):
+            list(warc.parse_records(io.BytesIO(record[:cut])))
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert warc.archive_pages(pages, scratch_dir(spark, "test-archives")).count() == 0

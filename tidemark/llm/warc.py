@@ -13,7 +13,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import stored
 from tidemark.session import ensure_importable, scratch_dir
 
-#: Pages in one archive at most: an archive is read by one task, in memory.
-PAGES_PER_FILE = 10_000
+#: Pages in one archive at most: a task holds one archive as it is stored, and unpacks it record by record.
+PAGES_PER_FILE = 4000
+#: Records, and bytes of payload, that a task gathers before it passes them on.
+BATCH_RECORDS, BATCH_BYTES = 1000, 16 << 20
 DATE = "2024-01-01T00:00:00Z"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CONV32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -82,16 +86,24 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, da
      .write.option("lineSep", "\n").option("compression", "gzip").option("maxRecordsPerFile", PAGES_PER_FILE).text(path))
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of every record; lengths, not separators, say where a block ends."""
-    at = archive.find(b"WARC/")
-    while 0 <= at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        lines = archive[at:end].decode().split("\r\n")[1:]
-        headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        stop = end + 4 + int(headers["content-length"])
-        yield headers, archive[end + 4:stop]
-        at = archive.find(b"WARC/", stop)
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (names in lower case) and block of every record; lengths, not separators, say where a block ends.
+
+    Holds one record at a time. An archive that ends inside a record raises an EOFError.
+    """
+    for line in iter(archive.readline, b""):
+        if not line.startswith(b"WARC/"):
+            continue  # the empty lines between records
+        headers = {}
+        for field in iter(archive.readline, b"\r\n"):
+            if not field:
+                raise EOFError("the archive ends inside a record's headers")
+            name, _, value = field.decode().partition(":")
+            headers[name.lower()] = value.strip()
+        block = archive.read(int(headers["content-length"]))
+        if len(block) < int(headers["content-length"]):
+            raise EOFError("the archive ends inside a record's block")
+        yield headers, block
 
 
 def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -108,9 +120,10 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                archive = content.as_py()
-                rows = []
-                for headers, block in parse_records(gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive):
+                archive = io.BytesIO(content.as_py())
+                packed = archive.getvalue()[:2] == b"\x1f\x8b"
+                rows, held = [], 0
+                for headers, block in parse_records(io.BufferedReader(gzip.GzipFile(fileobj=archive)) if packed else archive):
                     kind, size, digest, payload = headers["warc-type"], len(block), headers.get("warc-payload-digest", "").removeprefix("sha1:"), block
                     if kind in ("response", "revisit"):
                         head, _, payload = block.partition(b"\r\n\r\n")
@@ -120,9 +133,10 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
                         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                     rows.append((headers["warc-record-id"], kind, headers.get("warc-concurrent-to"), headers.get("warc-refers-to"),
                                  headers.get("warc-target-uri"), size, digest, payload if with_payload or kind == "metadata" else None))
-                    if len(rows) == 1000:
+                    held += len(rows[-1][-1] or b"")
+                    if len(rows) == BATCH_RECORDS or held >= BATCH_BYTES:
                         yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                        rows = []
+                        rows, held = [], 0
                 if rows:
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
