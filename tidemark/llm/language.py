@@ -25,6 +25,10 @@ GRAMS = 1 << 15
 #: Most texts to learn from in each language, and how many of them are landmarks.
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 60
+#: Most landmarks of all languages together; with very many languages each has fewer.
+MOST_LANDMARKS = 3000
+#: Texts whose n-gram sets are laid out in full at a time while learning.
+FITTED_AT_ONCE = 512
 RIDGE = 1e-3
 UNDETERMINED = "und"
 
@@ -71,9 +75,24 @@ def _prepared(text: str) -> F.Column:
     return F.lower(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
+def _unit_rows(packed: np.ndarray) -> np.ndarray:
+    """N-gram sets held as bits, as vectors of length one."""
+    flags = np.unpackbits(packed, axis=1).astype(np.float32)
+    return flags / np.sqrt(np.maximum(flags.sum(1, keepdims=True), 1))
+
+
+def _parts(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[i:i + FITTED_AT_ONCE] for i in range(0, len(rows), FITTED_AT_ONCE)]
+
+
+def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Kernel values of every set of ``a`` with every set of ``b``, in parts of bounded size."""
+    return np.vstack([np.hstack([left @ _unit_rows(part).T for part in _parts(b)]) for left in map(_unit_rows, _parts(a))])
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from rows (doc_id, text, lang). At most ``TEXTS_PER_LANGUAGE`` whole texts of each language are used,
-    chosen by a hash of doc_id; the driver receives their n-gram sets, 4 KB each, not their texts. Rows without a
+    chosen by a hash of doc_id; the driver receives their n-gram sets, 4 KB each, not their texts, and lays out a bounded number of them at a time. Rows without a
     language, and texts without a letter, teach nothing; without any row every text is undetermined."""
     ensure_importable()
     taught = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -84,19 +103,23 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     languages = sorted({r.lang for r in rows})
     if not rows:
         return LanguageModel([UNDETERMINED], np.zeros((GRAMS, 1), np.float32))
-    flags = np.unpackbits(np.frombuffer(b"".join(r.grams for r in rows), np.uint8).reshape(len(rows), -1), axis=1).astype(np.float32)
-    flags /= np.sqrt(np.maximum(flags.sum(1, keepdims=True), 1))
-    lang = np.array([languages.index(r.lang) for r in rows])
-    marks = np.concatenate([np.flatnonzero(lang == k)[:LANDMARKS_PER_LANGUAGE] for k in range(len(languages))])
-    landmarks = flags[marks]
+    packed = np.frombuffer(b"".join(r.grams for r in rows), np.uint8).reshape(len(rows), -1)
+    lang = np.searchsorted(languages, [r.lang for r in rows])
+    each = max(1, min(LANDMARKS_PER_LANGUAGE, MOST_LANDMARKS // len(languages)))
+    landmarks = packed[np.concatenate([np.flatnonzero(lang == k)[:each] for k in range(len(languages))])]
     # Nyström: kernel values with the landmarks, whitened by the landmarks' own kernel
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks).astype(np.float64))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-6))
-    inputs = (flags @ landmarks.T) @ whiten
-    goals = np.where(lang[:, None] == np.arange(len(languages)), 1.0, -1.0)
-    balance = 1.0 / np.bincount(lang)[lang][:, None]
-    ridge = np.linalg.solve(inputs.T @ (inputs * balance) + RIDGE * np.eye(len(marks)), inputs.T @ (goals * balance))
-    return LanguageModel(languages, (landmarks.T @ (whiten @ ridge)).astype(np.float32))
+    squares, products = RIDGE * np.eye(len(landmarks)), np.zeros((len(landmarks), len(languages)))
+    sizes = np.bincount(lang)
+    for texts, own in zip(_parts(packed), _parts(lang)):
+        inputs = _kernel(texts, landmarks) @ whiten
+        balanced = inputs / sizes[own][:, None]
+        squares += inputs.T @ balanced
+        products += balanced.T @ np.where(own[:, None] == np.arange(len(languages)), 1.0, -1.0)
+    shares = whiten @ np.linalg.solve(squares, products)
+    weights = sum(_unit_rows(part).T @ own for part, own in zip(_parts(landmarks), _parts(shares)))
+    return LanguageModel(languages, weights.astype(np.float32))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *extra: F.Column) -> DataFrame:
