@@ -1,8 +1,10 @@
 """Mixing: margins are met, capacities hold, and odd rows have their defined result."""
 
 import collections
+import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import mixing
 
@@ -38,6 +40,35 @@ def test_a_cell_gives_no_more_than_it_has(spark):
     assert all(r.kept for r in got if r.source == "tiny")
 
 
+def plain_raking(cells, goals, sweeps=200):
+    """Wanted tokens by textbook raking over a dictionary of cells, each held to its own tokens."""
+    budget = sum(goals[0].values())
+    wanted = {cell: n * budget / sum(cells.values()) for cell, n in cells.items()}
+    for _ in range(sweeps):
+        for k, goal in enumerate(goals):
+            now = collections.Counter()
+            for cell, n in wanted.items():
+                now[cell[k]] += n
+            wanted = {cell: min(n * goal[cell[k]] / now[cell[k]], cells[cell]) for cell, n in wanted.items()}
+    return wanted
+
+
+def test_fitted_cells_equal_plain_raking(spark):
+    cells = {(s, l, t): 500 + 37 * i * i % 300 for i, (s, l, t) in enumerate(itertools.product("abcd", "xyz", "pq"))}
+    total = sum(cells.values())
+    targets = {"source": {"a": 0.4, "b": 0.3, "c": 0.2, "d": 0.1}, "lang": {"x": 0.5, "y": 0.3, "z": 0.2}, "topic": {"p": 0.6, "q": 0.4}}
+    goals = [{value: weight * total * 0.2 for value, weight in targets[name].items()} for name in mixing.MARGINS]
+    table = spark.createDataFrame([(*cell, n) for cell, n in cells.items()], "mix_source string, mix_lang string, mix_topic string, mix_tokens bigint")
+    got = {(r.mix_source, r.mix_lang, r.mix_topic): r.wanted for r in mixing.rake(table, share=0.2, targets=targets, tolerance=1e-5).collect()}
+    assert got == pytest.approx(plain_raking(cells, goals), rel=1e-3)
+
+
+def test_topics_by_their_terms(spark):
+    texts = ["The court read the Copyright notice", "Ein FUSSBALL, ein Fußball!", "supermarket bankrupt", "bank and bank, doctor and patient", ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", mixing.topic_of(F.col("text")).alias("topic"))
+    assert [r.topic for r in rows.orderBy("i").collect()] == ["law", "sport", "other", "health", "other"]
+
+
 def test_odd_rows(spark):
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     docs = spark.createDataFrame([(1, None, None, None, None), (2, "", "en", "s", 0), (None, "a b", "en", "s", 3),

@@ -3,24 +3,46 @@
 Documents fall into cells by source, language and topic. The tokens wanted of each cell are raked: scaled in turn until
 their sums meet the target of every source, every language and every topic. A document is then kept with the
 probability that its cell's wanted tokens have of the cell's tokens. Only the cells, not the documents, take part in
-the fitting; everything is DataFrame operations.
+the fitting. They stay spread over Spark's tasks: each step sums one margin and joins the ratios back, so neither many
+sources nor a language with nearly all cells ends up in one task. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
 
 MARGINS = ("source", "lang", "topic")
-SWEEPS = 12
-
-
-def topic_of(text: F.Column) -> F.Column:
-    """A coarse topic by what the text carries: tables, contact details, links or plain prose."""
-    return (F.when(text.contains("|"), "table").when(text.contains("@"), "contact")
-            .when(text.contains("://"), "links").otherwise("prose"))
+CELL = [f"mix_{name}" for name in MARGINS]
+MOST_SWEEPS = 30
+TOLERANCE = 1e-3
+
+# Words that give away a subject, in English, German, French and Spanish.
+TOPIC_TERMS = {
+    "business": ["bank", "market", "invoice", "shares", "markt", "aktien", "rechnung", "banque", "entreprise", "mercado", "empresa"],
+    "health": ["hospital", "patient", "doctor", "disease", "krankheit", "arzt", "maladie", "santé", "enfermedad", "salud"],
+    "law": ["license", "licence", "copyright", "court", "gericht", "gesetz", "lizenz", "tribunal", "licencia", "derecho"],
+    "science": ["theory", "experiment", "research", "physics", "forschung", "physik", "recherche", "physique", "ciencia", "teoría"],
+    "sport": ["football", "match", "tournament", "fußball", "turnier", "spieler", "joueur", "équipe", "fútbol", "jugador"],
+    "technology": ["software", "computer", "server", "password", "rechner", "passwort", "ordinateur", "logiciel", "ordenador", "contraseña"],
+}
+
+
+def topic_of(text: F.Column, terms: Mapping[str, Sequence[str]] = TOPIC_TERMS) -> F.Column:
+    """The topic with the most different terms in ``text``, ties to the later name; 'other' if there is none.
+
+    ``terms`` lists for each topic lower-case words; they count as whole words in any case. The text is searched once."""
+    words = sorted({word for listed in terms.values() for word in listed})
+    pattern = r"(?iU)\b(?:" + "|".join(words) + r")\b"
+    found = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), F.lower))
+    counts = [F.struct(F.size(F.array_intersect(found, F.array(*map(F.lit, listed)))).alias("n"), F.lit(name).alias("name"))
+              for name, listed in terms.items()]
+    best = F.array_max(F.array(*counts))
+    return F.when(best["n"] > 0, best["name"]).otherwise("other")
 
 
 def token_count(text: F.Column) -> F.Column:
@@ -35,44 +57,57 @@ def _facts(topic: F.Column | None) -> dict[str, F.Column]:
             "mix_tokens": token_count(text), "mix_draw": F.pmod(F.xxhash64("doc_id", text, F.lit(29)), F.lit(1 << 30)) / float(1 << 30)}
 
 
+def _weight(name: str, temper: float, targets: dict[str, dict[str, float]]) -> F.Column:
+    if name not in targets:
+        return F.pow(F.col("held").cast("double"), F.lit(temper))
+    given = [F.lit(x) for value, weight in targets[name].items() for x in (value, float(weight))]
+    return F.coalesce(F.create_map(*given)[F.col(f"mix_{name}")], F.lit(0.0)) if given else F.lit(0.0)
+
+
 def rake(cells: DataFrame, share: float | None = 0.5, temper: float = 0.7, targets: dict[str, dict[str, float]] | None = None,
-         sweeps: int = SWEEPS) -> DataFrame:
+         sweeps: int = MOST_SWEEPS, tolerance: float = TOLERANCE) -> DataFrame:
     """Wanted tokens and keeping probability of each cell (mix_source, mix_lang, mix_topic, mix_tokens).
 
-    The result is to hold ``share`` of all tokens; if None, as many as ``targets`` allow before a value runs short, and
-    all where there are no targets, so that only values above their weight lose documents. ``targets`` gives the weight of each value for 'source', 'lang' or
-    'topic'; values it leaves out get none. Without a target, weights follow the value's own tokens to the power
-    ``temper``, which lifts small sources. No cell can give more than it has: what it lacks is spread by later sweeps.
+    ``targets`` gives the weight of each value for 'source', 'lang' or 'topic'; values it leaves out get none. With a
+    ``share``, the result is to hold that part of all tokens, and what has no target is weighted by its own tokens to the
+    power ``temper``, which lifts small sources. Without one, it holds as many tokens as the targets allow before a value
+    runs short, and what has no target is left as it is: with no targets at all, everything is kept.
+
+    No cell can give more than it has: what it lacks is spread by later sweeps. Sweeps end when one moves less than
+    ``tolerance`` of the wanted tokens, or after ``sweeps`` of them.
     """
-    everything = Window.partitionBy()
-    budget = F.sum("mix_tokens").over(everything) * F.lit(1.0 if share is None else float(share))
-    # one row per combination of values: small enough for one task, and windows then need no shuffle
-    fitted = cells.coalesce(1).withColumn("wanted", F.col("mix_tokens") * F.lit(1.0 if share is None else float(share)))
-    for name in MARGINS:
-        by = Window.partitionBy(f"mix_{name}")
-        held = F.sum("mix_tokens").over(by)
-        if targets and name in targets:
-            weights = F.create_map(*[F.lit(x) for pair in targets[name].items() for x in (pair[0], float(pair[1]))])
-            weight = F.coalesce(weights[F.col(f"mix_{name}")], F.lit(0.0))
-        else:
-            weight = F.pow(held.cast("double"), F.lit(temper))
-        fitted = (fitted.withColumn("weight", weight).withColumn("n_cells", F.count("*").over(by)).withColumn("held", held)
-                  .withColumn(f"part_{name}", F.coalesce(F.try_divide(
-                      F.col("weight"), F.sum(F.col("weight") / F.col("n_cells")).over(everything)), F.lit(0.0))))
-        if share is None and targets and name in targets:
-            fitted = fitted.withColumn(f"most_{name}", F.min(F.try_divide("held", f"part_{name}")).over(everything))
-            budget = F.least(budget, F.col(f"most_{name}"))
-    fitted = fitted.withColumn("budget", budget)
-    fitted = fitted.withColumns({f"goal_{name}": F.col("budget") * F.col(f"part_{name}") for name in MARGINS})
-    for _ in range(sweeps):
-        for name in MARGINS:
-            # without a set share, a margin without targets only lowers what is above its weight
-            most = float("inf") if share is not None or name in (targets or {}) else 1.0
-            now = F.sum("wanted").over(Window.partitionBy(f"mix_{name}"))
-            fitted = fitted.withColumn("ratio", F.least(F.coalesce(F.try_divide(F.col(f"goal_{name}"), now), F.lit(0.0)), F.lit(most)))
-            fitted = fitted.withColumn("wanted", F.least(F.col("wanted") * F.col("ratio"), F.col("mix_tokens").cast("double")))
-    return fitted.select("mix_source", "mix_lang", "mix_topic", "mix_tokens", "wanted",
-                         F.coalesce(F.try_divide(F.col("wanted"), F.col("mix_tokens")), F.lit(1.0)).alias("probability"))
+    targets = targets or {}
+    fitted_margins = [name for name in MARGINS if share is not None or name in targets]
+    total = cells.agg(F.sum("mix_tokens")).first()[0] or 0
+    budget = total * (1.0 if share is None else float(share))
+    weights = {}
+    for name in fitted_margins:
+        held = cells.groupBy(f"mix_{name}").agg(F.sum("mix_tokens").alias("held")).withColumn("weight", _weight(name, temper, targets))
+        whole, least = held.agg(F.sum("weight"), F.min(F.when(F.col("weight") > 0, F.col("held") / F.col("weight")))).first()
+        weights[name] = held, whole or 0.0
+        if share is None:
+            budget = min(budget, (least or 0.0) * (whole or 0.0))
+    fitted = cells.withColumn("wanted", F.col("mix_tokens") * F.lit(budget / total if total else 1.0))
+    for name, (held, whole) in weights.items():
+        goal = F.col("weight") * F.lit(budget / whole if whole else 0.0)
+        fitted = fitted.join(held.select(f"mix_{name}", goal.alias(f"goal_{name}")), f"mix_{name}")
+    for _ in range(sweeps if fitted_margins else 0):
+        fitted = fitted.withColumn("before", F.col("wanted"))
+        for name in fitted_margins:
+            sums = fitted.groupBy(f"mix_{name}").agg(F.sum("wanted").alias("now"), F.max(f"goal_{name}").alias("goal"))
+            ratios = sums.select(f"mix_{name}", F.coalesce(F.try_divide("goal", "now"), F.lit(0.0)).alias("ratio"))
+            fitted = (fitted.join(ratios, f"mix_{name}")
+                      .withColumn("wanted", F.least(F.col("wanted") * F.col("ratio"), F.col("mix_tokens").cast("double"))).drop("ratio"))
+        fitted = stored(fitted, "mixing-sweep")
+        moved = fitted.agg(F.sum(F.abs(F.col("wanted") - F.col("before")))).first()[0] or 0.0
+        fitted = fitted.drop("before")
+        if moved <= tolerance * budget:
+            break
+    return fitted.select(*CELL, "mix_tokens", "wanted", F.coalesce(F.try_divide("wanted", "mix_tokens"), F.lit(1.0)).alias("probability"))
+
+
+def _cells(facts: DataFrame) -> DataFrame:
+    return stored(facts.groupBy(*CELL).agg(F.sum("mix_tokens").alias("mix_tokens")), "mixing-cells")
 
 
 def mix(docs: DataFrame, topic: F.Column | None = None, **fitting) -> DataFrame:
@@ -84,21 +119,21 @@ def mix(docs: DataFrame, topic: F.Column | None = None, **fitting) -> DataFrame:
     ``topic`` computes the topic from the columns of ``docs``; ``fitting`` goes to ``rake``.
     """
     facts = stored(docs.select("doc_id", *[c.alias(k) for k, c in _facts(topic).items()]), "mixing-facts")
-    cells = facts.groupBy("mix_source", "mix_lang", "mix_topic").agg(F.sum("mix_tokens").alias("mix_tokens"))
-    fitted = stored(rake(cells, **fitting).drop("mix_tokens"), "mixing-cells")
-    return facts.join(fitted, ["mix_source", "mix_lang", "mix_topic"]).select(
+    fitted = rake(_cells(facts), **fitting).drop("mix_tokens")
+    return facts.join(fitted, CELL).select(
         "doc_id", F.col("mix_source").alias("source"), F.col("mix_lang").alias("lang"), F.col("mix_topic").alias("topic"),
         F.col("mix_tokens").alias("n_tokens"), "probability", (F.col("mix_draw") < F.col("probability")).alias("kept"))
 
 
 def sample_to_weights(docs: DataFrame, topic: F.Column | None = None, **fitting) -> DataFrame:
     """The rows of ``docs`` that ``mix`` keeps, columns unchanged."""
+    names = {name: f"__{name}" for name in (*CELL, "mix_tokens", "mix_draw")}
     facts = _facts(topic)
-    tagged = docs.withColumns(facts)
-    cells = tagged.groupBy("mix_source", "mix_lang", "mix_topic").agg(F.sum("mix_tokens").alias("mix_tokens"))
-    fitted = stored(rake(cells, **fitting).select("mix_source", "mix_lang", "mix_topic", F.col("probability").alias("mix_probability")), "mixing-cells")
-    kept = tagged.join(fitted, ["mix_source", "mix_lang", "mix_topic"]).where("mix_draw < mix_probability")
-    return kept.select(*[kept[f"`{c}`"] for c in docs.columns])
+    fitted = rake(_cells(docs.select(*[column.alias(name) for name, column in facts.items()])), **fitting)
+    fitted = fitted.select(*[F.col(name).alias(names[name]) for name in CELL], F.col("probability").alias("__mix_probability"))
+    tagged = docs.withColumns({names[name]: column for name, column in facts.items() if name != "mix_tokens"})
+    return (tagged.join(fitted, [names[name] for name in CELL]).where("__mix_draw < __mix_probability")
+            .drop(*names.values(), "__mix_probability"))
 
 
 def mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
