@@ -9,7 +9,10 @@ sources nor a language with nearly all cells ends up in one task. Everything is
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +39,13 @@ def topic_of(text: F.Column, terms: Mapping[str, Sequence[str]] = TOPIC_TERMS) -
     """The topic with the most different terms in ``text``, ties to the later name; 'other' if there is none.
 
     ``terms`` lists for each topic lower-case words; they count as whole words in any case. The text is searched once."""
-    words = sorted({word for listed in terms.values() for word in listed})
-    pattern = r"(?iU)\b(?:" + "|".join(words) + r")\b"
-    found = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), F.lower))
+    tails = defaultdict(set)
+    for word in chain(*terms.values()):
+        tails[word[0]].add(re.escape(word[1:]))
+    # grouped by first letter, so that most words of a text are ruled out by one comparison
+    any_term = "|".join(f"{re.escape(first)}(?:{'|'.join(sorted(rest))})" for first, rest in sorted(tails.items()))
+    pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{any_term})(?![\p{{L}}\p{{N}}])"
+    found = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
     counts = [F.struct(F.size(F.array_intersect(found, F.array(*map(F.lit, listed)))).alias("n"), F.lit(name).alias("name"))
               for name, listed in terms.items()]
     best = F.array_max(F.array(*counts))
