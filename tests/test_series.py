@@ -152,3 +152,12 @@ def test_series_gaps_counts_missing_quarters(spark):
     df = spark.createDataFrame([(s, y, p, v, None, "f", t) for s, y, p, v in rows], OBS_SCHEMA)
     got = {r["series_id"]: tuple(r)[1:] for r in S.series_gaps(df).collect()}
     assert got == {"A": (2000, 4, 2002, 2, 7, 3, 4), "B": (2001, 2, 2001, 2, 1, 1, 0)}
+
+
+def test_repeated_rows_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 10)
+    rows = [("A", 2000 + i % 20, "Q01", None, None, "f", None) for i in range(35)]
+    obs = spark.createDataFrame(rows, "series_id string, year int, period string, value double, footnote_codes string, source_file string, file_modified timestamp")
+    found = S.dedupe_observations(obs)
+    assert found.rdd.getNumPartitions() == 4
+    assert {r.year - 2000: r.n_copies for r in found.collect()} == {i: 2 if i < 15 else 1 for i in range(20)}
