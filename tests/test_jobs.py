@@ -372,6 +372,22 @@ def test_deep_nesting_is_malformed():
     assert classify_body('{"a":' + "[" * 200_000) == (False, "malformed")
 
 
+def test_files_with_headers_of_their_own_share_jobs(spark):
+    folder, files = fresh(), []
+    for i in range(12):
+        with open(f"{folder}/notes{i}", "w") as file:
+            file.write(f"key {i}\tnote {i}\n" + "".join(f"{k}\tline {k} of {i}\n" for k in range(i)))
+        files.append((f"notes{i}", f"{folder}/notes{i}", f"raw_h.notes{i}"))
+    before = _jobs_so_far(spark)
+    got = J.load_tables(spark, files, f"{folder}/tables", parallelism=1)
+    assert _jobs_so_far(spark) - before <= 10
+    assert [(n, rows, error) for n, _, rows, error in got] == [(f"notes{i}", i, None) for i in range(12)]
+    for i in range(12):
+        table = spark.table(f"raw_h.notes{i}")
+        assert table.columns == [f"key_{i}", f"note_{i}"]
+        assert sorted(tuple(r) for r in table.collect()) == sorted((k, f"line {k} of {i}") for k in range(i))
+
+
 def test_files_load_into_the_tables_that_routing_names(spark, tmp_path):
     from tidemark.plans import mirror as M
     names = ["aa.data.0.Current", "aa-old.series", "aa.caf\u00e9 1"]
