@@ -361,6 +361,23 @@ def test_many_files_load_in_a_few_jobs(spark):
     assert spark.table("raw_m.part3").count() == 3
 
 
+def test_many_paths_are_listed_by_few_tasks(spark, tmp_path):
+    files = []
+    for i in range(80):
+        (tmp_path / f"f{i}").write_text(f"id\tvalue\n{i}\t1.5\n")
+        files.append((f"f{i}", f"{tmp_path}/f{i}", f"raw_p.f{i}"))
+    spark.sparkContext.setJobGroup("many paths", "load and read back")
+    try:
+        assert [rows for *_, rows, _ in J.load_tables(spark, files, f"{tmp_path}/tables")] == [1] * 80
+        together = read_tables(spark, "raw_p", [f"f{i}" for i in range(80)], {"id": "int", "value": "double"})
+        assert sorted(r.id for r in together.collect()) == list(range(80))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("many paths") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < 80
+
+
 def _jobs_so_far(spark) -> int:
     """Number that Spark gave to its latest job, plus one."""
     spark.range(1).count()
