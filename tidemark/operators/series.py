@@ -127,6 +127,6 @@ def merge_current(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return j.select(*KEY, "o", winner.alias("m"))
 
 
-def unpack_current(merged: DataFrame) -> DataFrame:
-    """The merged winners as a current-values table."""
-    return merged.select(*KEY, "m.value", "m.footnote_codes", "m.source_file", "m.file_modified")
+def unpack_current(merged: DataFrame, *keep: str) -> DataFrame:
+    """The merged winners as a current-values table, with the columns ``keep``."""
+    return merged.select(*keep, *KEY, "m.value", "m.footnote_codes", "m.source_file", "m.file_modified")
