@@ -416,3 +416,27 @@ def test_files_load_into_the_tables_that_routing_names(spark, tmp_path):
     files = spark.createDataFrame([("aa", n, str(tmp_path / n)) for n in names], "code string, name string, path string")
     loaded = {r["file_name"]: r["table_name"] for r in J.load_mirror_tables(spark, files, table_root=str(tmp_path / "tables")).collect()}
     assert loaded == routed and all(spark.table(t).count() == 1 for t in routed.values())
+
+
+def test_tables_enter_the_catalog_in_a_few_statements(spark, tmp_path, monkeypatch):
+    files = []
+    for i in range(40):
+        header, value = ("id\tvalue", "1.5") if i % 2 else ("code\ttext", "a; b")
+        (tmp_path / f"f{i}").write_text(f"{header}\n{i}\t{value}\n")
+        files.append((f"f{i}", f"{tmp_path}/f{i}", f"raw_c.f{i}"))
+    plain, statements = type(spark).sql, []
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *args, **kw: statements.append(text) or plain(self, text, *args, **kw))
+    for _ in range(2):  # the second load replaces the tables
+        assert [(rows, error) for *_, rows, error in J.load_tables(spark, files, f"{tmp_path}/tables")] == [(1, None)] * 40
+    assert len(statements) <= 10
+    for i in (0, 1, 38, 39):
+        table = spark.table(f"raw_c.f{i}")
+        assert table.dtypes == ([("id", "int"), ("value", "double")] if i % 2 else [("code", "int"), ("text", "string")])
+        assert [tuple(r) for r in table.collect()] == [(i, 1.5 if i % 2 else "a; b")]
+
+
+def test_the_last_file_of_a_table_stays(spark, tmp_path):
+    for name, text in (("a", "id\tvalue\n1\t2\n"), ("b", "code\n7\n")):
+        (tmp_path / name).write_text(text)
+    J.load_tables(spark, [(n, f"{tmp_path}/{n}", "raw_c.one") for n in "ab"], f"{tmp_path}/tables")
+    assert [r.asDict() for r in spark.table("raw_c.one").collect()] == [{"code": 7}]
